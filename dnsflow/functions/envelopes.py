@@ -38,7 +38,13 @@ def is_object(v: Column) -> Column:
 
 def field(v: Column, key: str) -> Column:
     """Top-level member as a ``VARIANT``; SQL NULL when the key is absent."""
-    return F.variant_get(v, path(key))
+    return F.variant_get(v, path(key), "variant")
+
+
+def members(v: Column) -> Column:
+    """``MAP<STRING, VARIANT>`` of an object's top-level members, escapes
+    decoded; null when the variant is not an object."""
+    return F.try_variant_get(v, "$", "map<string,variant>")
 
 
 def is_string(x: Column) -> Column:

@@ -166,3 +166,18 @@ def with_wrapped_status(records: DataFrame) -> DataFrame:
         "status",
         F.when(F.col("envelope_status") != J.OK, F.col("envelope_status")).otherwise(F.col("status")),
     ).drop("t")
+
+
+# --------------------------------------------------------- field inventory
+
+def object_members(records: DataFrame) -> DataFrame:
+    """One row per top-level member of every record that is a JSON object:
+    ``src_partition, src_offset, field, is_null``."""
+    df = _with_json(records).where(J.is_object(F.col("_v")))
+    df = df.select(
+        "src_partition", "src_offset",
+        F.explode(J.members(F.col("_v"))).alias("field", "_value"),
+    )
+    return df.select(
+        "src_partition", "src_offset", "field", F.is_variant_null("_value").alias("is_null")
+    )

@@ -51,3 +51,28 @@ def with_previous(
     )
     rest = inner.where(F.col("_rn") > 1)
     return rest.unionByName(firsts).drop("_rn")
+
+
+def numbered(
+    df: DataFrame,
+    keys: Sequence[str],
+    buckets: Sequence[str],
+    order: Sequence[str],
+    name: str,
+) -> DataFrame:
+    """Add ``name``: the 1-based position of each row within its key, rows
+    ordered by ``buckets`` then ``order``.
+
+    Positions inside a bucket come from ``row_number``; each bucket is
+    offset by the row count of the key's earlier buckets, a running sum over
+    a summary with one row per (key, bucket).
+    """
+    keys, buckets, order = list(keys), list(buckets), list(order)
+    part = keys + buckets
+    inner = df.withColumn("_pos", F.row_number().over(Window.partitionBy(*part).orderBy(*order)))
+    sizes = df.groupBy(*part).agg(F.count(F.lit(1)).alias("_size"))
+    wk = Window.partitionBy(*keys).orderBy(*buckets).rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select(*part, F.coalesce(F.sum("_size").over(wk), F.lit(0)).alias("_before"))
+    return inner.join(before, on=part).select(
+        *df.columns, (F.col("_before") + F.col("_pos")).alias(name)
+    )

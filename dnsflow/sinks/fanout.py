@@ -1,0 +1,48 @@
+"""Writing one micro-batch to several outputs in a fixed order.
+
+The full ingest job writes each batch to the event table, then the search
+documents, then the counters.  The batch is persisted once so the outputs
+do not re-read or re-parse the source.  ``on_write_error`` decides what a
+failed write does: ``fail`` (default) fails the batch, so the stream
+retries it from its checkpoint; ``skip`` records the failure and lets the
+remaining outputs commit.
+"""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Callable, Sequence
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+
+log = logging.getLogger(__name__)
+
+WRITE_POLICIES = ("fail", "skip")
+
+
+def fan_out(
+    batch: DataFrame,
+    batch_id: int,
+    writers: Sequence[tuple[str, Callable[[DataFrame, int], None]]],
+    on_write_error: str = "fail",
+) -> list[tuple[str, str, str | None]]:
+    """Run ``writers`` in order on ``batch``; returns ``(name, status, error)``
+    per writer, status ``written`` or ``failed``."""
+    if on_write_error not in WRITE_POLICIES:
+        raise ValueError(f"on_write_error must be one of {WRITE_POLICIES}")
+    batch.persist(StorageLevel.MEMORY_AND_DISK)
+    results = []
+    try:
+        for name, write in writers:
+            try:
+                write(batch, batch_id)
+                results.append((name, "written", None))
+            except Exception as exc:
+                if on_write_error == "fail":
+                    raise
+                log.warning("batch %s: write to %s failed and was skipped: %s", batch_id, name, exc)
+                results.append((name, "failed", f"{type(exc).__name__}: {exc}"[:500]))
+    finally:
+        batch.unpersist()
+    return results
