@@ -2,7 +2,10 @@
 
 Each ``sql/<report>.sql`` file states what the report of the same name
 returns, in DuckDB's dialect, over views named after the topic tables.  The
-tests run both and compare.
+resolver-line reports share the common table expressions of
+``sql/_resolver_lines.sql`` (records, tokens, verdicts and typed events),
+which are put in front of each such report.  The tests run both the SQL and
+the Spark plan and compare the results.
 """
 
 from __future__ import annotations
@@ -10,7 +13,21 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
+RESOLVER_FRAGMENT = "_resolver_lines.sql"
+
+
+def report_sql(name: str) -> str:
+    """The complete DuckDB statement for report ``name``."""
+    body = (SQL_DIR / f"{name}.sql").read_text().strip()
+    if "resolver_" not in body:
+        return body
+    shared = (SQL_DIR / RESOLVER_FRAGMENT).read_text().strip()
+    return f"WITH\n{shared}\nSELECT * FROM (\n{body}\n)"
 
 
 def all_sql() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    return {
+        p.stem: report_sql(p.stem)
+        for p in sorted(SQL_DIR.glob("*.sql"))
+        if not p.name.startswith("_")
+    }

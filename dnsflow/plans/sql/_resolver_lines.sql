@@ -1,0 +1,55 @@
+-- Shared definitions for the resolver-line reports: one row per record,
+-- its positional tokens, the counting job's verdict and, for accepted
+-- lines, the typed event fields in UTC.
+resolver_records AS (
+    SELECT DISTINCT src_partition, src_offset, ingest_time, value
+    FROM resolver_lines
+),
+resolver_tokens AS (
+    SELECT *, string_split(rtrim(coalesce(value, ''), ' '), ' ') AS t
+    FROM resolver_records
+),
+resolver_fields AS (
+    SELECT *,
+        CASE WHEN length(t[1]) <= 2 THEN '' ELSE substr(t[1], 2, length(t[1]) - 2) END AS epoch_text,
+        CASE WHEN length(t[3]) <= 1 THEN '' ELSE left(t[3], length(t[3]) - 1) END AS level,
+        CASE WHEN length(t[5]) <= 1 THEN '' ELSE left(t[5], length(t[5]) - 1) END AS query_name
+    FROM resolver_tokens
+),
+resolver_epochs AS (
+    SELECT *,
+        CASE WHEN regexp_full_match(epoch_text, '[0-9]+') THEN try_cast(epoch_text AS BIGINT) END AS epoch_value
+    FROM resolver_fields
+),
+resolver_checked AS (
+    SELECT *,
+        coalesce(epoch_value <= 253402214399, false) AS epoch_ok,
+        CASE
+            WHEN len(t) < 3 THEN 'too_few_tokens'
+            WHEN length(t[3]) = 0 OR level <> 'info' THEN 'not_info'
+            WHEN len(t) < 6 THEN 'too_few_tokens'
+            WHEN NOT coalesce(epoch_value <= 253402214399, false) THEN 'bad_epoch'
+            WHEN length(t[5]) = 0 THEN 'empty_name'
+            ELSE 'ok'
+        END AS status
+    FROM resolver_epochs
+),
+resolver_events AS (
+    SELECT
+        src_partition,
+        src_offset,
+        timezone('UTC', ingest_time) AS ingest_utc,
+        epoch_value AS epoch_seconds,
+        make_timestamp(epoch_value * 1000000) AS event_ts,
+        strftime(make_timestamp(epoch_value * 1000000), '%Y-%m-%d %H:%M:%S') AS event_time,
+        strftime(make_timestamp(epoch_value * 1000000), '%Y-%m-%d') AS day,
+        strftime(make_timestamp(epoch_value * 1000000), '%H_%M') AS hour_minute,
+        level,
+        t[4] AS client_ip,
+        query_name,
+        t[6] AS record_type,
+        CASE WHEN t[6] = 'A' THEN 'ipv4' WHEN t[6] = 'AAAA' THEN 'ipv6' ELSE t[6] END AS ip_version,
+        value AS message
+    FROM resolver_checked
+    WHERE status = 'ok'
+)
