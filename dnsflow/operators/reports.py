@@ -176,46 +176,65 @@ def zone_counts(events: DataFrame) -> DataFrame:
 def sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Activity sessions per client: runs of lines with no pause over ``gap``.
 
-    Lines are first reduced to distinct (client, second); the ordering
-    window runs per (client, day) with day boundaries stitched from a
-    per-day summary, so a client that never pauses still spreads over many
-    tasks.  Session sizes are then aggregated per (client, session start).
+    Lines are reduced once to counts per (client, second, name); from that,
+    counts per (client, second).  Starts inside a day come from one window
+    over each (client, day), which holds at most 86,400 seconds however
+    busy the client is.  A per-(client, day) summary, a few rows per client,
+    decides whether each day's first second starts a session and carries
+    the latest start across days, so sessions may cross midnight.  The
+    per-name counts then join back on (client, second) for the sizes.
     """
-    seconds = events.groupBy("client_ip", "epoch_seconds").agg(F.count(F.lit(1)).alias("n"))
+    per_name = events.groupBy("client_ip", "epoch_seconds", "query_name").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    seconds = per_name.groupBy("client_ip", "epoch_seconds").agg(F.sum("n").alias("n"))
     seconds = seconds.withColumn("_day", F.floor(F.col("epoch_seconds") / 86400))
-    prev = with_previous(seconds, ["client_ip"], ["_day"], ["epoch_seconds"], ["epoch_seconds"])
-    starts = prev.withColumn(
-        "_start",
-        F.when(
-            F.col("prev_epoch_seconds").isNull()
-            | (F.col("epoch_seconds") - F.col("prev_epoch_seconds") > gap_seconds),
-            F.col("epoch_seconds"),
+    sec = F.col("epoch_seconds")
+    in_day = Window.partitionBy("client_ip", "_day").orderBy("epoch_seconds")
+    prev = F.lag(sec).over(in_day)
+    marked = seconds.withColumn(
+        "_inner_start", F.when(prev.isNotNull() & (sec - prev > gap_seconds), sec)
+    ).withColumn(
+        "_start_so_far",
+        F.max("_inner_start").over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    )
+    days = marked.groupBy("client_ip", "_day").agg(
+        F.min("epoch_seconds").alias("_first"),
+        F.max("epoch_seconds").alias("_last"),
+        F.max("_inner_start").alias("_last_inner_start"),
+    )
+    by_day = Window.partitionBy("client_ip").orderBy("_day")
+    prev_last = F.lag("_last").over(by_day)
+    days = days.withColumn(
+        "_first_start",
+        F.when(prev_last.isNull() | (F.col("_first") - prev_last > gap_seconds), F.col("_first")),
+    ).withColumn(
+        "_latest_start", F.coalesce(F.col("_last_inner_start"), F.col("_first_start"))
+    ).withColumn(
+        "_carried",
+        F.last("_latest_start", ignorenulls=True).over(
+            by_day.rowsBetween(Window.unboundedPreceding, -1)
         ),
+    ).select(
+        "client_ip", "_day", F.coalesce(F.col("_first_start"), F.col("_carried")).alias("_day_session")
     )
-    # A session start is the latest start at or before each second: again
-    # a per-(client, day) running max, stitched across days.
-    w = Window.partitionBy("client_ip", "_day").orderBy("epoch_seconds").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    assigned = marked.join(days, ["client_ip", "_day"]).select(
+        "client_ip", "epoch_seconds",
+        F.coalesce(F.col("_start_so_far"), F.col("_day_session")).alias("session"),
     )
-    starts = starts.withColumn("_start_in_day", F.max("_start").over(w))
-    day_last = starts.groupBy("client_ip", "_day").agg(F.max("_start").alias("_day_start"))
-    wd = Window.partitionBy("client_ip").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    carry = day_last.withColumn("_carry", F.max("_day_start").over(wd)).drop("_day_start")
-    assigned = starts.join(carry, ["client_ip", "_day"], "left").withColumn(
-        "session", F.coalesce(F.col("_start_in_day"), F.col("_carry"))
-    ).select("client_ip", "epoch_seconds", "n", "session")
-    sized = assigned.groupBy("client_ip", "session").agg(
-        F.max("epoch_seconds").alias("_end"), F.sum("n").alias("n_lines")
+    per_session = per_name.join(assigned, ["client_ip", "epoch_seconds"]).groupBy(
+        "client_ip", "session"
+    ).agg(
+        F.max("epoch_seconds").alias("_end"),
+        F.sum("n").alias("n_lines"),
+        F.count_distinct("query_name").alias("n_names"),
     )
-    names = events.select("client_ip", "epoch_seconds", "query_name").distinct().join(
-        assigned.select("client_ip", "epoch_seconds", "session"), ["client_ip", "epoch_seconds"]
-    ).groupBy("client_ip", "session").agg(F.count_distinct("query_name").alias("n_names"))
-    return sized.join(names, ["client_ip", "session"]).select(
+    return per_session.select(
         "client_ip",
         instant(F.col("session")).alias("session_start"),
         instant(F.col("_end")).alias("session_end"),
         F.col("n_lines").cast("bigint").alias("n_lines"),
-        "n_names",
+        F.col("n_names").cast("bigint").alias("n_names"),
     )
 
 
