@@ -3,10 +3,13 @@
 Nodes are client addresses and query names; each accepted line is an edge
 between its client and its name.  Components are found by min-label
 propagation on the bipartite edge list: every name takes the smallest label
-of its clients, then every client the smallest label of its names.  Pairs of
-clients are never materialised, so a name queried by millions of clients
-costs one aggregate row, not millions squared.  Each round's labels are
-checkpointed to cut lineage and to survive lost executors.
+of its clients, then every client the smallest label of its names.  After
+each such step every client also takes the label of its label (pointer
+jumping), which shortens label chains geometrically, so long paths
+converge in a logarithmic number of rounds rather than one round per hop.
+Pairs of clients are never materialised, so a name queried by millions of
+clients costs one aggregate row, not millions squared.  Each round's labels
+are checkpointed to cut lineage and to survive lost executors.
 """
 
 from __future__ import annotations
@@ -25,6 +28,19 @@ def _spread(edges: DataFrame, client_labels: DataFrame) -> tuple[DataFrame, Data
     return name_labels, new_client_labels
 
 
+def _jump(labels: DataFrame) -> DataFrame:
+    """Each client takes the smaller of its label and its label's label.
+
+    Labels are clients of the same component, so this never crosses
+    components.  A label shared by many clients is one row on the lookup
+    side of the join.
+    """
+    target = labels.select(F.col("client_ip").alias("label"), F.col("label").alias("_next"))
+    return labels.join(target, "label", "left").select(
+        "client_ip", F.least(F.col("label"), F.coalesce(F.col("_next"), F.col("label"))).alias("label")
+    )
+
+
 def components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Per client: the smallest client address of its component and the
     number of distinct clients and names in that component.
@@ -35,7 +51,7 @@ def components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     labels = edges.select("client_ip", F.col("client_ip").alias("label")).distinct()
     for _ in range(max_rounds):
         _, new = _spread(edges, labels)
-        new = new.checkpoint()
+        new = _jump(new.checkpoint()).checkpoint()
         changed = (
             new.alias("n").join(labels.alias("o"), "client_ip")
             .where(F.col("n.label") < F.col("o.label")).limit(1).count()
