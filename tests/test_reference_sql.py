@@ -1,4 +1,4 @@
-"""Each resolver report, run by Spark, equals its reference SQL run by DuckDB.
+"""Each report with reference SQL, run by Spark, equals its reference SQL run by DuckDB.
 
 Both sides read the same parquet tables; rows are compared as multisets
 after normalising timestamps to naive UTC and rounding floats.
@@ -14,9 +14,9 @@ from collections import Counter
 import duckdb
 import pytest
 
-from dnsflow.plans import reference_sql, resolver
+from dnsflow.plans import envelopes, reference_sql, resolver, topics
 
-TABLES = ("resolver_lines",)
+TABLES = ("resolver_lines", "keyed_records", "shipper_records", "wrapped_records", "counter_increments")
 
 
 def _norm(value):
@@ -46,6 +46,15 @@ def _spark_rows(df):
 
 
 REPORTS = sorted(reference_sql.all_sql())
+MODULES = (resolver, envelopes, topics)
+
+
+def _plan(name):
+    for module in MODULES:
+        fn = getattr(module, name, None)
+        if callable(fn):
+            return fn
+    return None
 
 
 @pytest.mark.parametrize("name", REPORTS)
@@ -53,11 +62,11 @@ REPORTS = sorted(reference_sql.all_sql())
 def test_report_matches_sql(spark, request, name, folder_fixture):
     folder = request.getfixturevalue(folder_fixture)
     expected_cols, expected = _duckdb_rows(folder, reference_sql.report_sql(name))
-    actual_cols, actual = _spark_rows(getattr(resolver, name)(spark, folder))
+    actual_cols, actual = _spark_rows(_plan(name)(spark, folder))
     assert actual_cols == expected_cols
     assert Counter(actual) == Counter(expected)
 
 
 def test_every_report_has_a_plan():
     for name in REPORTS:
-        assert callable(getattr(resolver, name, None)), name
+        assert _plan(name) is not None, name
