@@ -3,9 +3,10 @@
 Each ``sql/<report>.sql`` file states what the report of the same name
 returns, in DuckDB's dialect, over views named after the topic tables.
 Files whose names start with ``_`` are shared common table expressions:
-``_resolver_lines.sql`` (records, tokens, verdicts and typed events of the
-resolver lines) and ``_keyed_records.sql`` (verdicts and decoded fields of
-the keyed JSON records).  A report that names one of their expressions gets
+``_lines.sql`` (records, tokens, verdicts and typed events of resolver
+lines, bare or inside collector envelopes), ``_keyed_records.sql`` and
+``_shipper_records.sql`` (verdicts and decoded fields of the JSON
+envelopes).  A report that names one of their expressions gets
 that file put in front of it.  The tests run both the SQL and the Spark
 plan and compare the results.
 """
