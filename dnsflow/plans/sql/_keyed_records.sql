@@ -16,7 +16,7 @@ keyed_parsed AS (
     FROM keyed_json
 ),
 keyed_checked AS (
-    SELECT src_partition, src_offset, ingest_time,
+    SELECT src_partition, src_offset, ingest_time, value,
         CASE
             WHEN NOT is_object THEN 'bad_json'
             WHEN rk IS NULL OR msg IS NULL THEN 'missing_field'

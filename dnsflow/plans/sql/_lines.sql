@@ -9,7 +9,7 @@ wrapped_json AS (
     FROM wrapped_records
 ),
 wrapped_unwrapped AS (
-    SELECT src_partition, src_offset, ingest_time,
+    SELECT src_partition, src_offset, ingest_time, value,
         CASE
             WHEN NOT coalesce(json_type(doc) = 'OBJECT', false) THEN 'bad_json'
             WHEN json_extract(doc, '$."message"') IS NULL THEN 'missing_field'

@@ -21,7 +21,9 @@ shipper_texts AS (
         CASE json_type(f_ts) WHEN 'VARCHAR' THEN f_ts ->> '$' WHEN 'NULL' THEN 'null'
              ELSE CAST(f_ts AS VARCHAR) END AS ts_text,
         CASE json_type(f_host) WHEN 'VARCHAR' THEN f_host ->> '$' WHEN 'NULL' THEN NULL
-             ELSE CAST(f_host AS VARCHAR) END AS host
+             ELSE CAST(f_host AS VARCHAR) END AS host,
+        CASE json_type(f_type) WHEN 'VARCHAR' THEN f_type ->> '$' WHEN 'NULL' THEN NULL
+             ELSE CAST(f_type AS VARCHAR) END AS msg_type
     FROM shipper_fields
 ),
 shipper_checked AS (
@@ -36,7 +38,8 @@ shipper_checked AS (
     FROM shipper_texts
 ),
 shipper_ok AS (
-    SELECT src_partition, src_offset, ingest_time, host, msg_text AS message,
+    SELECT src_partition, src_offset, ingest_time, ts_text AS shipped_at, msg_type, host,
+        t[-4] AS client_ip, t[-3] AS query_name, t[-2] AS record_type, msg_text AS message,
         ts_text || '_' || t[-4] || '_' || t[-3] || '_' ||
             CASE WHEN t[-2] = 'A' THEN 'IPV4' WHEN t[-2] = 'AAAA' THEN 'IPV6' ELSE t[-2] END AS row_key
     FROM shipper_checked
