@@ -7,9 +7,13 @@ read (merge on read):
 * ``upsert`` reduces a batch to one row per key and overwrites that batch's
   folder.  A replayed batch rewrites the same folder with the same rows, so
   replays change nothing.
-* ``read`` keeps, per key, the row of the latest batch, then of the greatest
-  order columns (``latest_by_key`` plans as a partial aggregate, so a key
-  written in every batch is reduced per task before the shuffle).
+* ``read`` keeps, per key, the row with the greatest order columns (topic
+  position for message and event tables), then of the latest batch; a
+  table without order columns (absolute counters) keeps the latest batch.
+  A record's position, not the batch it arrived in, decides, so the result
+  equals the batch job's whatever way the input was cut into batches.
+  ``latest_by_key`` plans as a partial aggregate, so a key written in every
+  batch is reduced per task before the shuffle.
 
 Reads cost grows with the number of committed batches; a long-running
 table is meant to be folded into a snapshot by its owner between runs.
@@ -77,7 +81,7 @@ class KeyedTable:
             return spark.createDataFrame([], self._empty_schema(spark)).select(*self.keys, *self.values)
         paths = [f"{self.path}/{BATCH}={b}" for b in batches]
         deltas = spark.read.option("basePath", self.path).parquet(*paths).select(BATCH, *cols)
-        latest = latest_by_key(deltas, self.keys, self.values, [BATCH, *self.order])
+        latest = latest_by_key(deltas, self.keys, self.values, [*self.order, BATCH])
         return latest.select(*self.keys, *self.values)
 
     def _empty_schema(self, spark):

@@ -130,3 +130,17 @@ def test_full_ingest_stream(spark, run_root):
     assert outputs.read_documents(spark).count() == 2
     got = {r.counter_key: r.n for r in outputs.read_counters(spark).collect()}
     assert got == {"dns:2018-11-07": 1, "dns:2018-11-08": 1, "dns:total": 2}
+
+
+def test_topic_position_not_batch_decides_the_latest_message(spark, run_root):
+    src, out, ck = (os.path.join(run_root, d) for d in ("source", "out", "ck"))
+
+    def start():
+        return jobs.archive_keyed_json_stream(spark, src, out, ck, available_now=True)
+
+    _offer(spark, run_root, [(3, 0, AT, None, '{"rowKey":"k1","message":"from partition 3"}')])
+    _run(start)
+    _offer(spark, run_root, [(1, 9, AT, None, '{"rowKey":"k1","message":"from partition 1"}')])
+    _run(start)
+    got = {r.row_key: r.message for r in jobs.message_table(out).read(spark).collect()}
+    assert got == {"k1": "from partition 3"}
