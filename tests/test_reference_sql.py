@@ -14,12 +14,14 @@ from collections import Counter
 import duckdb
 import pytest
 
-from dnsflow.plans import envelopes, reference_sql, resolver, topics
+from dnsflow.plans import envelopes, exports, reference_sql, resolver, topics
 
 TABLES = ("resolver_lines", "keyed_records", "shipper_records", "wrapped_records", "counter_increments")
 
 
 def _norm(value):
+    if isinstance(value, (bytearray, memoryview)):
+        return bytes(value)
     if isinstance(value, float):
         return round(value, 6)
     if isinstance(value, decimal.Decimal):
@@ -46,7 +48,7 @@ def _spark_rows(df):
 
 
 REPORTS = sorted(reference_sql.all_sql())
-MODULES = (resolver, envelopes, topics)
+MODULES = (resolver, envelopes, topics, exports)
 
 
 def _plan(name):
