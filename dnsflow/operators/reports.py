@@ -120,6 +120,26 @@ def dual_stack_lookups(events: DataFrame) -> DataFrame:
     )
 
 
+def record_type_mix(events: DataFrame) -> DataFrame:
+    """Per client and day: lines, A, AAAA and other lookups, and the AAAA
+    share, to spot clients that resolve only IPv4 or only IPv6 names.
+
+    One partial aggregate per (client, day); a busy client costs one row
+    per task before the shuffle.
+    """
+    rt = F.col("record_type")
+    agg = events.groupBy("client_ip", "day").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count(F.when(rt == "A", 1)).alias("n_a"),
+        F.count(F.when(rt == "AAAA", 1)).alias("n_aaaa"),
+    )
+    return agg.select(
+        "client_ip", "day", "n_lines", "n_a", "n_aaaa",
+        (F.col("n_lines") - F.col("n_a") - F.col("n_aaaa")).alias("n_other"),
+        (F.col("n_aaaa") / F.col("n_lines")).alias("aaaa_share"),
+    )
+
+
 def client_last_seen(events: DataFrame) -> DataFrame:
     order = F.struct("epoch_seconds", "src_partition", "src_offset")
     return events.groupBy("client_ip").agg(

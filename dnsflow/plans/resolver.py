@@ -162,6 +162,12 @@ def dual_stack_lookups_daily(spark, source_dir):
     return reports.dual_stack_lookups(ev)
 
 
+def client_record_type_mix(spark, source_dir):
+    """Per client and UTC day, how its lookups split between A, AAAA and
+    other record types."""
+    return reports.record_type_mix(accepted_events(spark, source_dir, ["client_ip", "day", "record_type"]))
+
+
 def client_last_seen(spark, source_dir):
     ev = accepted_events(spark, source_dir, ["epoch_seconds", "client_ip", "query_name", "record_type"])
     return reports.client_last_seen(ev)
