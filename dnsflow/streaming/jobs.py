@@ -7,7 +7,12 @@ batch replayed after a failure rewrites exactly what it wrote before.
 Record copies (a landing batch written twice) are removed with a streaming
 ``dropDuplicates`` on ``(src_partition, src_offset)``.  Its state holds one
 small key per record and is checkpointed with the query, so a copy arriving
-in a later batch, or after a restart, is still recognised.  The state store
+in a later batch, or after a restart, is still recognised.  That state grows
+with the topic; a job given ``copy_horizon`` (for example ``"6 hours"``)
+instead keeps each key only until the arrival-time watermark passes it by
+that much, so state stays bounded, at the price of counting a copy twice if
+it arrives later than the horizon (and dropping records whose arrival time
+is already behind the watermark).  The state store
 is RocksDB (on local disk of each executor, snapshotted to the checkpoint),
 which holds far more keys than executor memory.  Counters are streaming
 aggregates in update mode: each batch emits the absolute value of every
@@ -62,6 +67,22 @@ def _start(df: DataFrame, batch_fn, checkpoint: str, trigger: str, available_now
     return w.start()
 
 
+def unique_records(df: DataFrame, columns, copy_horizon: str | None = None) -> DataFrame:
+    """One row per record: ``RECORD_KEY`` plus ``columns``.
+
+    Without ``copy_horizon`` copies are recognised however late they come;
+    with it, the check is bounded by an arrival-time watermark.
+    """
+    if copy_horizon is None:
+        return df.select(*RECORD_KEY, *columns).dropDuplicates(RECORD_KEY)
+    keep = [c for c in columns if c != "ingest_time"]
+    return (
+        df.select(*RECORD_KEY, "ingest_time", *keep)
+        .withWatermark("ingest_time", copy_horizon)
+        .dropDuplicatesWithinWatermark(RECORD_KEY)
+    )
+
+
 def _records(spark, source, topic, max_files_per_trigger):
     return read_stream(spark, source, topic, max_files_per_trigger)
 
@@ -76,12 +97,12 @@ def counter_table(target: str) -> KeyedTable:
 def count_dns_queries_stream(
     spark: SparkSession, source: str, target: str, checkpoint: str,
     trigger: str = "1 second", tz: str = "UTC", available_now: bool = False,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, copy_horizon: str | None = None,
 ) -> StreamingQuery:
     """Keep ``dns:<day>`` and ``dns:total`` current from the resolver line stream."""
     use_rocksdb_state(spark)
     lines = line_ops.accepted_lines(_records(spark, source, "resolver_lines", max_files_per_trigger), tz=tz)
-    once = lines.select(*RECORD_KEY, "day").dropDuplicates(RECORD_KEY)
+    once = unique_records(lines, ["day"], copy_horizon)
     counts = counter_rows(once)
     table = counter_table(target)
     return _start(counts, table.upsert, checkpoint, trigger, available_now, name=None)
@@ -94,12 +115,12 @@ def minute_table(target: str) -> KeyedTable:
 def minute_counts_stream(
     spark: SparkSession, source: str, target: str, checkpoint: str,
     trigger: str = "1 second", available_now: bool = False,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, copy_horizon: str | None = None,
 ) -> StreamingQuery:
     """Per-minute counts, updating old minutes when late lines arrive."""
     use_rocksdb_state(spark)
     lines = line_ops.accepted_lines(_records(spark, source, "resolver_lines", max_files_per_trigger))
-    once = lines.select(*RECORD_KEY, "day", "hour_minute").dropDuplicates(RECORD_KEY)
+    once = unique_records(lines, ["day", "hour_minute"], copy_horizon)
     counts = once.groupBy("day", "hour_minute").agg(F.count(F.lit(1)).alias("n"))
     return _start(counts, minute_table(target).upsert, checkpoint, trigger, available_now)
 
@@ -140,13 +161,13 @@ def running_sum_table(target: str) -> KeyedTable:
 def running_sum_stream(
     spark: SparkSession, source: str, target: str, checkpoint: str,
     trigger: str = "1 second", available_now: bool = False,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, copy_horizon: str | None = None,
 ) -> StreamingQuery:
     """Running 64-bit total per counter key; keys never expire, and after
     each batch the keys it touched are written with their new totals."""
     use_rocksdb_state(spark)
     inc = _records(spark, source, "counter_increments", max_files_per_trigger)
-    once = inc.select(*RECORD_KEY, "counter_key", "amount").dropDuplicates(RECORD_KEY)
+    once = unique_records(inc, ["counter_key", "amount"], copy_horizon)
     totals = once.groupBy("counter_key").agg(
         F.sum(F.coalesce(F.col("amount").cast("bigint"), F.lit(0).cast("bigint"))).alias("total")
     )
@@ -176,7 +197,7 @@ def archive_keyed_json_stream(
     spark: SparkSession, source: str, target: str, checkpoint: str,
     on_error: str = "fail", quarantine: str | None = None,
     trigger: str = "1 second", available_now: bool = False,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, copy_horizon: str | None = None,
 ) -> StreamingQuery:
     """Upsert the latest message per row key from the keyed JSON stream.
 
@@ -184,7 +205,8 @@ def archive_keyed_json_stream(
     ``drop`` skips it, ``quarantine`` writes it to ``quarantine``.
     """
     use_rocksdb_state(spark)
-    recs = _records(spark, source, "keyed_records", max_files_per_trigger).dropDuplicates(RECORD_KEY)
+    raw = _records(spark, source, "keyed_records", max_files_per_trigger)
+    recs = unique_records(raw, ["ingest_time", "msg_key", "value"], copy_horizon)
     checked = env.with_keyed_status(recs)
     fn = _archive_batch(message_table(target), on_error, quarantine)
     return _start(checked, fn, checkpoint, trigger, available_now, output_mode="append")
@@ -194,12 +216,13 @@ def archive_shipper_logs_stream(
     spark: SparkSession, source: str, target: str, checkpoint: str,
     on_error: str = "fail", quarantine: str | None = None,
     trigger: str = "1 second", available_now: bool = False,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, copy_horizon: str | None = None,
 ) -> StreamingQuery:
     """Upsert the latest message per derived key from the shipper stream.
     Short messages are always skipped; ``on_error`` covers bad envelopes."""
     use_rocksdb_state(spark)
-    recs = _records(spark, source, "shipper_records", max_files_per_trigger).dropDuplicates(RECORD_KEY)
+    raw = _records(spark, source, "shipper_records", max_files_per_trigger)
+    recs = unique_records(raw, ["ingest_time", "msg_key", "value"], copy_horizon)
     checked = env.with_shipper_status(recs).where(F.col("status") != L.TOO_FEW_TOKENS)
     fn = _archive_batch(message_table(target), on_error, quarantine)
     return _start(checked, fn, checkpoint, trigger, available_now, output_mode="append")
@@ -211,12 +234,13 @@ def ingest_dns_events_stream(
     spark: SparkSession, source: str, target: str, checkpoint: str,
     on_error: str = "fail", on_write_error: str = "fail", index_client=None,
     trigger: str = "1 second", tz: str = "UTC", available_now: bool = False,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, copy_horizon: str | None = None,
 ) -> StreamingQuery:
     """The full ingest: per batch, events, then documents, then counters
     (see ``dnsflow.plans.ingest.IngestOutputs`` for reading them back)."""
     use_rocksdb_state(spark)
-    recs = _records(spark, source, "wrapped_records", max_files_per_trigger).dropDuplicates(RECORD_KEY)
+    raw = _records(spark, source, "wrapped_records", max_files_per_trigger)
+    recs = unique_records(raw, ["ingest_time", "msg_key", "value"], copy_horizon)
     lines = ev.accepted_wrapped_lines(recs, on_error=on_error, tz=tz)
     outputs = IngestOutputs(target, index_client=index_client)
 

@@ -144,3 +144,18 @@ def test_topic_position_not_batch_decides_the_latest_message(spark, run_root):
     _run(start)
     got = {r.row_key: r.message for r in jobs.message_table(out).read(spark).collect()}
     assert got == {"k1": "from partition 3"}
+
+
+def test_bounded_copy_check_gives_the_same_counters(spark, run_root):
+    src, out, ck = (os.path.join(run_root, d) for d in ("source", "out", "ck"))
+
+    def start():
+        return jobs.count_dns_queries_stream(spark, src, out, ck, available_now=True, copy_horizon="1 hour")
+
+    _offer(spark, run_root, [(0, 0, AT, None, L4), (0, 1, AT, None, L1)])
+    _run(start)
+    # A copy of the first record arrives with the next batch, inside the horizon.
+    _offer(spark, run_root, [(0, 0, AT, None, L4), (0, 2, AT, None, L1)])
+    _run(start)
+    got = {r.counter_key: r.n for r in jobs.counter_table(out).read(spark).collect()}
+    assert got == {"dns:2018-11-07": 2, "dns:2018-11-08": 1, "dns:total": 3}
