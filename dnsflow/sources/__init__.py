@@ -6,6 +6,8 @@ from dnsflow.sources.topics import (
     TEXT_TOPICS,
     TOPIC_SCHEMA,
     distinct_records,
+    kafka_records,
+    read_log_stream,
     read_stream,
     read_table,
     table_path,
@@ -17,6 +19,8 @@ __all__ = [
     "TEXT_TOPICS",
     "TOPIC_SCHEMA",
     "distinct_records",
+    "kafka_records",
+    "read_log_stream",
     "read_stream",
     "read_table",
     "table_path",

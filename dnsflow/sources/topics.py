@@ -14,6 +14,7 @@ Parquet reader prune columns and push filters down.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TOPIC_SCHEMA = (
     "src_partition INT, src_offset BIGINT, ingest_time TIMESTAMP, msg_key STRING, value STRING"
@@ -60,6 +61,43 @@ def read_stream(
     return reader.parquet(path)
 
 
+def kafka_records(df: DataFrame) -> DataFrame:
+    """Shape a Kafka source (``key, value, topic, partition, offset,
+    timestamp, ...``) as topic records: the position columns, the broker's
+    timestamp as ``ingest_time``, and key and value decoded as UTF-8.
+    A ``counter_increments`` topic must still be parsed by its producer's
+    format; this covers the four text topics."""
+    return df.select(
+        F.col("partition").cast("int").alias("src_partition"),
+        F.col("offset").cast("bigint").alias("src_offset"),
+        F.col("timestamp").cast("timestamp").alias("ingest_time"),
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("value"),
+    )
+
+
+def read_log_stream(
+    spark: SparkSession,
+    format: str = "kafka",
+    options: dict[str, str] | None = None,
+    name: str = "resolver_lines",
+) -> DataFrame:
+    """Subscribe to a log topic as a stream of topic records.
+
+    ``format="kafka"`` needs Spark's Kafka connector on the classpath and
+    options such as ``kafka.bootstrap.servers`` and ``subscribe``; reading
+    starts at the latest offsets unless ``startingOffsets`` says otherwise,
+    and ``maxOffsetsPerTrigger`` bounds each micro-batch.  Any other format
+    is read as a file stream of topic tables from ``options["path"]``.
+    """
+    options = dict(options or {})
+    if format == "kafka":
+        options.setdefault("startingOffsets", "latest")
+        return kafka_records(spark.readStream.format("kafka").options(**options).load())
+    path = options.pop("path")
+    return spark.readStream.format(format).schema(schema_of(name)).options(**options).load(path)
+
+
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per record: drop repeated copies of ``(src_partition, src_offset)``.
 

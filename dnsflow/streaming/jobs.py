@@ -20,7 +20,9 @@ counter it changed, and the sink keeps the value of the latest batch.  No
 watermark is set on the counters: a line for an old day still raises that
 day.
 
-Each job function returns the ``StreamingQuery``; ``available_now=True``
+Each job reads ``source``: a folder of topic files, or a streaming
+DataFrame of topic records such as ``dnsflow.sources.read_log_stream``
+gives for a Kafka topic.  Each job function returns the ``StreamingQuery``; ``available_now=True``
 processes what is there in bounded batches and stops (backfills, tests).
 """
 
@@ -84,6 +86,10 @@ def unique_records(df: DataFrame, columns, copy_horizon: str | None = None) -> D
 
 
 def _records(spark, source, topic, max_files_per_trigger):
+    """``source`` is a folder of topic files, or a streaming DataFrame of
+    topic records (for example ``read_log_stream`` over Kafka)."""
+    if isinstance(source, DataFrame):
+        return source
     return read_stream(spark, source, topic, max_files_per_trigger)
 
 

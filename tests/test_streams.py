@@ -16,6 +16,7 @@ from pyspark.errors import StreamingQueryException
 
 from dnsflow.plans.ingest import IngestOutputs
 from dnsflow.sinks.tables import KeyedTable
+from dnsflow.sources import kafka_records, read_log_stream
 from dnsflow.streaming import jobs
 
 TOPIC = "src_partition INT, src_offset BIGINT, ingest_time TIMESTAMP, msg_key STRING, value STRING"
@@ -159,3 +160,22 @@ def test_bounded_copy_check_gives_the_same_counters(spark, run_root):
     _run(start)
     got = {r.counter_key: r.n for r in jobs.counter_table(out).read(spark).collect()}
     assert got == {"dns:2018-11-07": 2, "dns:2018-11-08": 1, "dns:total": 3}
+
+
+def test_kafka_rows_become_topic_records(spark):
+    # Made-up rows in the Kafka source's schema.
+    kafka = spark.createDataFrame(
+        [(b"k", L1.encode(), "log_dns", 3, 41, AT, 0), (None, None, "log_dns", 3, 42, AT, 0)],
+        "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT",
+    )
+    rows = kafka_records(kafka).collect()
+    assert [tuple(r) for r in rows] == [(3, 41, AT, "k", L1), (3, 42, AT, None, None)]
+
+
+def test_stream_jobs_take_a_dataframe_source(spark, run_root):
+    src, out, ck = (os.path.join(run_root, d) for d in ("source", "out", "ck"))
+    _offer(spark, run_root, [(0, 0, AT, None, L4), (0, 1, AT, None, L1)])
+    stream = read_log_stream(spark, "parquet", {"path": src})
+    _run(lambda: jobs.count_dns_queries_stream(spark, stream, out, ck, available_now=True))
+    got = {r.counter_key: r.n for r in jobs.counter_table(out).read(spark).collect()}
+    assert got == {"dns:2018-11-07": 1, "dns:2018-11-08": 1, "dns:total": 2}
