@@ -41,22 +41,27 @@ def _jump(labels: DataFrame) -> DataFrame:
     )
 
 
-def components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def components(edges: DataFrame, max_rounds: int = 1000, steps_per_check: int = 1) -> DataFrame:
     """Per client: the smallest client address of its component and the
     number of distinct clients and names in that component.
 
+    Each step spreads labels over the edges and jumps them, and its labels
+    are checkpointed.  Convergence is checked every ``steps_per_check``
+    steps by comparing with the labels of the last check: labels only ever
+    decrease, so no decrease over a stretch of steps means none will follow.
     Needs ``spark.checkpoint.dir`` to be set on the session.
     """
     edges = edges.select("client_ip", "query_name").distinct().checkpoint()
-    labels = edges.select("client_ip", F.col("client_ip").alias("label")).distinct()
+    labels = edges.select("client_ip", F.col("client_ip").alias("label")).distinct().checkpoint()
     for _ in range(max_rounds):
-        _, new = _spread(edges, labels)
-        new = _jump(new.checkpoint()).checkpoint()
+        checked = labels
+        for _ in range(steps_per_check):
+            _, new = _spread(edges, labels)
+            labels = _jump(new).checkpoint()
         changed = (
-            new.alias("n").join(labels.alias("o"), "client_ip")
+            labels.alias("n").join(checked.alias("o"), "client_ip")
             .where(F.col("n.label") < F.col("o.label")).limit(1).count()
         )
-        labels = new
         if changed == 0:
             break
     else:
