@@ -70,13 +70,15 @@ def keyed_messages(records: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ shipper JSON
 
-def with_shipper_status(records: DataFrame) -> DataFrame:
+def with_shipper_status(records: DataFrame, keep_sender: bool = False) -> DataFrame:
     """Add ``status`` and the shipper fields to shipper envelopes.
 
     The message text is the decoded string, ``null`` for a JSON null and the
     JSON text of any other value.  Fields are read from the last four tokens
     of the message, so any syslog prefix is ignored.  Fields are set only for
-    status ``ok``.
+    status ``ok``.  With ``keep_sender`` a ``sender`` column also carries the
+    envelope's ``syslog_hostname`` whatever the status, so rejected records
+    can be traced to the host that sent them.
     """
     df = _with_json(records)
     v = F.col("_v")
@@ -115,6 +117,7 @@ def with_shipper_status(records: DataFrame) -> DataFrame:
         F.when(ok, record_type).alias("record_type"),
         F.when(ok, row_key).alias("row_key"),
         F.when(ok, F.col("_text")).alias("message"),
+        *([J.text_value(F.col("_f_syslog_hostname"), None).alias("sender")] if keep_sender else []),
     )
 
 

@@ -147,6 +147,27 @@ def shipper_host_counts(spark, source_dir):
     )
 
 
+def shipper_host_reject_counts(spark, source_dir):
+    """Rejected shipper envelopes per sending host and reason, with the
+    first and last ingest time of each, to find the shipper that sends bad
+    envelopes and when it started.  The host is the envelope's
+    ``syslog_hostname`` text; it is null when the envelope is not a JSON
+    object or lacks that member.  Partial counts are combined map-side, so
+    a host that sends most of the rejects adds one row per task, not one
+    task of all its records."""
+    df = ops.with_shipper_status(_read(spark, source_dir, "shipper_records"), keep_sender=True)
+    rows = distinct_records(
+        df.where(F.col("status") != J.OK).select(
+            "src_partition", "src_offset", "ingest_time", F.col("sender").alias("host"), "status"
+        )
+    )
+    return rows.groupBy("host", "status").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.min("ingest_time").alias("first_ingest_time"),
+        F.max("ingest_time").alias("last_ingest_time"),
+    )
+
+
 def shipper_field_inventory(spark, source_dir):
     """Top-level keys of shipper envelopes: records holding each, and how
     many of those hold a JSON null there."""

@@ -17,6 +17,7 @@ from dnsflow.operators import envelopes as env
 from dnsflow.operators import events as ev
 from dnsflow.operators import lines as ops
 from dnsflow.operators.aggregate import counter_rows, latest_by_key, running_sum
+from dnsflow.plans import envelopes
 
 SCHEMA = "src_partition INT, src_offset BIGINT, ingest_time TIMESTAMP, msg_key STRING, value STRING"
 INGEST = dt.datetime(2018, 11, 9, 0, 0, 0)
@@ -162,6 +163,29 @@ def test_shipper_status_and_keys(spark):
     assert got == {i: (s, k) for i, (_, s, k) in enumerate(SHIPPER)}
 
 
+def test_shipper_rejects_by_host(spark, tmp_path):
+    values = [v for v, _, _ in SHIPPER]
+    # Made up for the test: a reject with a numeric host, an accepted envelope
+    # with a null host (not counted) and a redelivered copy of a reject.
+    values += [
+        '{"@timestamp":"t6","msgType":"dns","syslog_hostname":7,"message":"short"}',
+        '{"@timestamp":"t7","msgType":"dns","syslog_hostname":null,"message":"a b c d"}',
+    ]
+    recs = _records(spark, values)
+    copy = recs.where("src_offset = 4")
+    recs.unionByName(copy).write.parquet(str(tmp_path / "shipper_records.parquet"))
+    got = {
+        (r.host, r.status): (r.n_records, r.first_ingest_time, r.last_ingest_time)
+        for r in envelopes.shipper_host_reject_counts(spark, str(tmp_path)).collect()
+    }
+    assert got == {
+        ("ns1", "too_few_tokens"): (2, INGEST, INGEST),
+        ("ns1", "missing_field"): (1, INGEST, INGEST),
+        (None, "bad_json"): (1, INGEST, INGEST),
+        ("7", "too_few_tokens"): (1, INGEST, INGEST),
+    }
+
+
 def test_running_sum_keeps_zero_and_null_keys(spark):
     df = spark.createDataFrame(
         [("a", 1), ("a", 2), ("b", 5), ("b", -5), ("c", 4), ("d", None)], "counter_key STRING, amount INT"
