@@ -15,6 +15,9 @@ No group is gathered in one place and no bucket is expanded into all pairs:
 3. Connected members share a label.  Only where a bucket still holds several
    labels are the members outside its largest label compared with the rest.
 
+   These can be many pairs just under the limit, so signatures of ``FINE_HASHES``
+   minima, made for the documents in question only, sort out most of them.
+
 After step 3 every pair in a bucket is either connected or compared, so the
 result does not depend on which member stood for its bucket.
 """
@@ -36,12 +39,13 @@ SHINGLE_WORDS = 5
 ROWS = 4
 BANDS = 32
 HASHES = ROWS * BANDS
+FINE_HASHES = 1024
+MAX_BROADCAST_SIGNATURES = 100_000  # of about 600 bytes each
 BITS = 2
-LONGS = HASHES * BITS // 64
 
-_SEEDS = ta.mix(np.arange(1, 2 * HASHES + 1, dtype=np.uint64))
-_FACTORS = _SEEDS[:HASHES].astype(np.uint32) | np.uint32(1)
-_SHIFTS = _SEEDS[HASHES:].astype(np.uint32)
+_SEEDS = ta.mix(np.arange(1, 2 * FINE_HASHES + 1, dtype=np.uint64))
+_FACTORS = _SEEDS[::2].astype(np.uint32) | np.uint32(1)
+_SHIFTS = _SEEDS[1::2].astype(np.uint32)
 
 _SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, signature array<long>, buckets array<long>"
 _WORD_BYTES = ta.byte_table(ta.WHITE_SPACE)
@@ -60,6 +64,30 @@ def _fixed_lists(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * width), flat)
 
 
+def _minima(values: np.ndarray, first: np.ndarray, n_hashes: int) -> np.ndarray:
+    """Per text the smallest value of its set under each hash; 0 for empty sets."""
+    full = np.flatnonzero(np.diff(first))
+    minima = np.zeros((len(first) - 1, n_hashes), np.uint32)
+    if len(full):
+        upper = (values >> np.uint64(32)).astype(np.uint32)
+        for k in range(n_hashes):
+            minima[full, k] = np.minimum.reduceat(upper * _FACTORS[k] + _SHIFTS[k], first[:-1][full])
+    return minima
+
+
+def _packed(minima: np.ndarray) -> pa.Array:
+    """The low bits of each text's minima, side by side in longs."""
+    lanes = (minima & np.uint32((1 << BITS) - 1)).astype(np.uint64).reshape(len(minima), -1, 64 // BITS)
+    return _fixed_lists(np.bitwise_or.reduce(lanes << np.arange(0, 64, BITS, dtype=np.uint64), axis=2))
+
+
+def _fine_signature(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in ta.slices(batch, "text"):
+            packed = _packed(_minima(*shingle_sets(part.column("text")), FINE_HASHES))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), packed], ["doc_id", "fine"])
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in ta.slices(batch, "text"):
@@ -67,44 +95,39 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes = np.diff(first)
             full = np.flatnonzero(sizes)
             at = first[:-1][full]
-            minima = np.zeros((len(sizes), HASHES), np.uint32)
+            minima = _minima(values, first, HASHES)
             prints = np.zeros((2, len(sizes)), np.uint64)
             if len(full):
-                upper = (values >> np.uint64(32)).astype(np.uint32)
-                for k in range(HASHES):
-                    minima[full, k] = np.minimum.reduceat(upper * _FACTORS[k] + _SHIFTS[k], at)
                 mixed = ta.mix(values)
                 prints[0, full] = np.add.reduceat(mixed, at)
                 prints[1, full] = np.bitwise_xor.reduceat(ta.mix(mixed), at)
-            lanes = (minima & np.uint32((1 << BITS) - 1)).astype(np.uint64).reshape(len(sizes), LONGS, -1)
-            packed = np.bitwise_or.reduce(lanes << np.arange(0, 64, BITS, dtype=np.uint64), axis=2)
             band = np.repeat(np.arange(1, BANDS + 1, dtype=np.uint64)[None, :], len(sizes), axis=0)
             for k in range(ROWS):
                 band = ta.mix(band * np.uint64(0x9E3779B97F4A7C15) + minima[:, k::ROWS])
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(sizes), *map(pa.array, prints.view(np.int64)),
-                 _fixed_lists(packed), _fixed_lists(band)],
+                 _packed(minima), _fixed_lists(band)],
                 ["doc_id", "n_shingles", "set_a", "set_b", "signature", "buckets"],
             )
 
 
-def _estimate(a: str, b: str) -> Column:
-    """Similarity of two packed signatures, corrected for lanes equal by chance."""
-    lanes = F.lit(0x5555555555555555)
-    differ = [F.col(a)[k].bitwiseXOR(F.col(b)[k]) for k in range(LONGS)]
-    unequal = sum(F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(lanes)) for x in differ)
-    chance = 2.0**-BITS
-    return ((1 - unequal / HASHES) - chance) / (1 - chance)
+def _unequal(a: Column, b: Column) -> Column:
+    """How many two-bit lanes of two longs differ."""
+    differ = a.bitwiseXOR(b)
+    return F.bit_count(differ.bitwiseOR(F.shiftrightunsigned(differ, 1)).bitwiseAND(F.lit(0x5555555555555555)))
 
 
-def _plausible(similarity: float) -> Column:
-    """Whether a candidate pair can reach ``similarity``: by set sizes, and by the
-    estimate less five standard errors."""
+def _plausible(similarity: float, unequal: Column, n_hashes: int) -> Column:
+    """Whether the similarity estimated from ``unequal`` lanes, corrected for lanes
+    equal by chance, is no more than five standard errors below ``similarity``."""
     chance = 2.0**-BITS
     equal = chance + (1 - chance) * similarity
-    error = (equal * (1 - equal) / HASHES) ** 0.5 / (1 - chance)
-    sizes = F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * F.lit(similarity - 1e-9)
-    return sizes & (_estimate("sig_a", "sig_b") >= similarity - 5 * error)
+    error = (equal * (1 - equal) / n_hashes) ** 0.5
+    return unequal <= n_hashes * (1 - equal + 5 * error)
+
+
+def _near_in_size(similarity: float) -> Column:
+    return F.least("n_shingles_a", "n_shingles_b") >= F.greatest("n_shingles_a", "n_shingles_b") * F.lit(similarity - 1e-9)
 
 
 def _confirmer(percent: int):
@@ -124,7 +147,7 @@ def _confirmer(percent: int):
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose full shingle sets are similar enough."""
-    ids = saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired_ids")
+    ids = saved(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "paired_ids")
     texts = texts.join(narrow(ids), "doc_id", "left_semi")
     both = pairs.join(texts.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a").join(
         texts.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b"
@@ -141,11 +164,12 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     edges = saved(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
     labels = saved(edges.groupBy("a").agg(F.least("a", F.min("b")).alias("label")), "labels")
     while True:
-        near = edges.join(labels.select(F.col("a").alias("b"), "label"), "b").groupBy("a").agg(
+        small = narrow(labels)
+        near = edges.join(small.select(F.col("a").alias("b"), "label"), "b").groupBy("a").agg(
             F.min("label").alias("near")
         )
-        ahead = labels.select(F.col("a").alias("label"), F.col("label").alias("ahead"))
-        spread = labels.join(near, "a").join(ahead, "label", "left").select(
+        ahead = small.select(F.col("a").alias("near"), F.col("label").alias("ahead"))
+        spread = labels.join(near, "a").join(ahead, "near").select(
             "a", F.least("label", "near", "ahead").alias("label"), F.col("label").alias("before")
         )
         spread = saved(spread, "labels")
@@ -154,18 +178,19 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _side(rows: DataFrame, side: str) -> DataFrame:
+    return rows.select(F.col("doc_id").alias(side), *(F.col(x).alias(f"{x}_{side}") for x in rows.columns if x != "doc_id"))
+
+
 def _with_sketch(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     for side in "ab":
-        one = sets.select(
-            F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("signature").alias(f"sig_{side}")
-        )
-        pairs = pairs.join(one, side)
+        pairs = pairs.join(_side(sets.select("doc_id", "n_shingles", "signature"), side), side)
     return pairs
 
 
-def _left_over(members: DataFrame, labels: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+def _left_over(members: DataFrame, labels: DataFrame, sets: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Plausible pairs of one bucket whose labels differ and that were not compared yet."""
-    labelled = members.join(labels.withColumnRenamed("a", "doc_id"), "doc_id", "left").withColumn(
+    labelled = members.join(narrow(labels).withColumnRenamed("a", "doc_id"), "doc_id", "left").withColumn(
         "label", F.coalesce("label", "doc_id")
     )
     open_buckets = (
@@ -175,18 +200,25 @@ def _left_over(members: DataFrame, labels: DataFrame, sets: DataFrame, similarit
         .where("labels > 1 and size > 2")
     )
     # The bucket's smallest id has been compared with every member.
-    rest = labelled.where("doc_id != pivot").join(open_buckets.select("bucket", "largest"), "bucket")
-    rest = rest.join(sets.select("doc_id", "n_shingles", "signature"), "doc_id")
-    names = {"doc_id": "{}", "n_shingles": "n_{}", "signature": "sig_{}", "label": "label_{}"}
-    a, b = (
-        rest.select("bucket", *(F.col(k).alias(v.format(side)) for k, v in names.items()),
-                    (F.col("label") == F.col("largest")).alias(f"large_{side}"))
-        for side in "ab"
+    rest = saved(labelled.where("doc_id != pivot").join(open_buckets, "bucket").select(
+        "bucket", "doc_id", "label", (F.col("label") == F.col("largest")).alias("large")), "open_members")
+    ids = saved(rest.select("doc_id").distinct(), "open_ids")
+    fine = texts.join(narrow(ids), "doc_id", "left_semi").mapInArrow(_fine_signature, "doc_id long, fine array<long>")
+    known = sets.join(fine, "doc_id").select("doc_id", "n_shingles", "signature", "buckets", "fine")
+    # In order of a hash of their ids, a bucket's members are spread over all tasks.
+    rest = saved(rest.join(known, "doc_id").repartition("doc_id"), "fine_signatures")
+    a, b = (_side(x, side) for x, side in ((rest.where("not large"), "a"), (rest, "b")))
+    coarse = sum(_unequal(F.col("signature_a")[k], F.col("signature_b")[k]) for k in range(HASHES * BITS // 64))
+    fine = F.aggregate(F.zip_with("fine_a", "fine_b", _unequal), F.lit(0), lambda n, x: n + x)
+    # Of the buckets that two documents share, only the first brings them together.
+    first = F.element_at(F.array_intersect("buckets_a", "buckets_b"), 1)
+    meet = (
+        (F.col("bucket_a") == F.col("bucket_b")) & (F.col("label_a") != F.col("label_b"))
+        & (F.col("large_b") | (F.col("a") < F.col("b"))) & _near_in_size(similarity)
+        & _plausible(similarity, coarse, HASHES) & _plausible(similarity, fine, FINE_HASHES)
+        & (first == F.col("bucket_a"))
     )
-    once = F.col("large_b") | (F.col("a") < F.col("b"))
-    apart = (F.col("label_a") != F.col("label_b")) & once & _plausible(similarity)
-    pairs = a.where("not large_a").join(b, (a["bucket"] == b["bucket"]) & apart)
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return b.join(narrow(a, MAX_BROADCAST_SIGNATURES), meet).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -217,10 +249,12 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     members = saved(entries.join(shared.where("pivot != last").drop("last"), "bucket"), "bucket_members")
 
     star = members.where("doc_id != pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct()
-    star = saved(_with_sketch(star, sets).where(_plausible(similarity)).select("a", "b"), "candidates")
+    unequal = sum(_unequal(F.col("signature_a")[k], F.col("signature_b")[k]) for k in range(HASHES * BITS // 64))
+    likely = _near_in_size(similarity) & _plausible(similarity, unequal, HASHES)
+    star = saved(_with_sketch(star, sets).where(likely).select("a", "b"), "candidates")
     found = [saved(_confirmed(star, texts, percent), "similar")]
     labels = smallest_reachable(found[0])
-    rest = saved(_left_over(members, labels, sets, similarity), "candidates")
+    rest = saved(_left_over(members, labels, sets, texts, similarity), "candidates")
     if not rest.isEmpty():
         found.append(saved(_confirmed(rest, texts, percent), "similar"))
         labels = smallest_reachable(reduce(DataFrame.union, found))

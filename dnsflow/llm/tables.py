@@ -20,10 +20,10 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def narrow(keys: DataFrame) -> DataFrame:
-    """``keys``, a saved table of single ids, marked for broadcast while it is small.
+def narrow(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """A saved ``table`` of ids and little else, marked for broadcast while it is small.
 
-    Up to ``MAX_BROADCAST_ROWS`` rows the ids go to the rows they select; a
-    larger table is joined by a shuffle.
+    Up to ``max_rows`` rows it goes to the rows it is joined with; a larger table
+    is joined by a shuffle.
     """
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
+    return F.broadcast(table) if table.count() <= max_rows else table
