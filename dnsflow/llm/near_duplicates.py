@@ -39,8 +39,8 @@ SHINGLE_WORDS = 5
 ROWS = 4
 BANDS = 32
 HASHES = ROWS * BANDS
-FINE_HASHES = 1024
-MAX_BROADCAST_SIGNATURES = 100_000  # of about 600 bytes each
+FINE_HASHES = 2048
+MAX_BROADCAST_SIGNATURES = 50_000  # of about 900 bytes each
 BITS = 2
 
 _SEEDS = ta.mix(np.arange(1, 2 * FINE_HASHES + 1, dtype=np.uint64))
