@@ -22,8 +22,14 @@ MAX_ROW_KEY_BYTES = 32767
 
 
 def parse(value: Column) -> Column:
-    """``VARIANT`` of a JSON text; null for invalid JSON or a null value."""
-    return F.try_parse_json(value)
+    """``VARIANT`` of a JSON text; null for invalid JSON or a null value.
+
+    The parser stops at the end of the first JSON value.  Inside an array with
+    a closing mark, text after that value breaks the array or moves the mark.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"end"]')))
+    alone = (F.try_variant_get(pair, "$[1]", "string") == "end") & F.variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(alone, F.variant_get(pair, "$[0]", "variant"))
 
 
 def path(key: str) -> str:

@@ -69,6 +69,6 @@ def components(edges: DataFrame, max_rounds: int = 1000, steps_per_check: int =
     name_labels, _ = _spread(edges, labels)
     sizes_c = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n_clients"))
     sizes_n = name_labels.groupBy("label").agg(F.count(F.lit(1)).alias("n_names"))
-    return labels.join(sizes_c, "label").join(sizes_n, "label").select(
+    return labels.join(sizes_c.join(sizes_n, "label"), "label").select(
         "client_ip", F.col("label").alias("component"), "n_clients", "n_names"
     )

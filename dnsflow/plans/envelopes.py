@@ -55,7 +55,7 @@ def quarantine_keyed_json(spark, source_dir):
     )
 
 
-def archive_keyed_json(spark, source_dir, on_error: str = "drop"):
+def archive_keyed_json(spark, source_dir, on_error: str = "fail"):
     """Latest message per row key (greatest partition, then offset)."""
     df = apply_policy(ops.with_keyed_status(_read(spark, source_dir, "keyed_records")), on_error)
     return latest_by_key(df, "row_key", ["message"], RECORD_ORDER)
@@ -76,7 +76,7 @@ def strict_keyed_json_check(spark, source_dir):
         at = text.find("rejected record:")
         if at < 0:
             raise
-        n, outcome, error = None, "stopped", text[at:].splitlines()[0][:500]
+        n, outcome, error = None, "stopped", text[at:].splitlines()[0]
     return spark.createDataFrame(
         [(outcome, n, error)], "outcome STRING, n_rows BIGINT, error STRING"
     )
@@ -127,7 +127,7 @@ def quarantine_shipper_json(spark, source_dir):
     )
 
 
-def archive_shipper_logs(spark, source_dir, on_error: str = "drop"):
+def archive_shipper_logs(spark, source_dir, on_error: str = "fail"):
     """Latest message per derived key.  Short messages are always skipped;
     ``on_error`` applies to bad JSON and missing keys."""
     df = ops.with_shipper_status(_read(spark, source_dir, "shipper_records"))
@@ -180,7 +180,7 @@ def shipper_field_inventory(spark, source_dir):
     )
 
 
-SHIPPED_AT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
+SHIPPED_AT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
 
 
 def shipper_delivery_lag(spark, source_dir, accuracy: int = 10000):
@@ -190,13 +190,12 @@ def shipper_delivery_lag(spark, source_dir, accuracy: int = 10000):
             "src_partition", "src_offset", "ingest_time", "host", "shipped_at"
         )
     )
-    shaped = F.length("shipped_at") == 24
+    # The zone is read from the text, so the session's own plays no part.
+    shaped = (F.length("shipped_at") == 24) & F.col("shipped_at").endswith("Z")
     stamp = F.when(
         shaped, F.try_to_timestamp(F.col("shipped_at"), F.lit(SHIPPED_AT_FORMAT))
     )
-    # The pattern is read in the session zone; re-read the wall time as UTC.
-    stamp_utc = F.to_utc_timestamp(stamp, spark.conf.get("spark.sql.session.timeZone"))
-    lag = seconds_between(F.col("ingest_time"), F.unix_micros(stamp_utc) / F.lit(1e6))
+    lag = seconds_between(F.col("ingest_time"), F.unix_micros(stamp) / F.lit(1e6))
     rows = rows.withColumn("lag", lag)
     q = F.percentile_approx("lag", [0.5, 0.99], accuracy)
     return rows.groupBy("host").agg(
@@ -243,13 +242,13 @@ def _wrapped_events(spark, source_dir, on_error: str = "drop", tz: str = "UTC"):
     return ev.accepted_wrapped_lines(records, on_error=on_error, tz=tz)
 
 
-def ingest_dns_events(spark, source_dir, on_error: str = "drop"):
+def ingest_dns_events(spark, source_dir, on_error: str = "fail"):
     """The wide event table: one row per event row key, latest line wins."""
     return ev.event_rows(_wrapped_events(spark, source_dir, on_error), "timestamp")
 
 
 def ingest_dns_documents(spark, source_dir):
-    return ev.documents(ingest_dns_events(spark, source_dir), ev.FULL_DOCUMENT)
+    return ev.documents(ingest_dns_events(spark, source_dir, "drop"), ev.FULL_DOCUMENT)
 
 
 def ingest_dns_counters(spark, source_dir):

@@ -20,11 +20,11 @@ from dnsflow.sources import distinct_records, read_table
 
 
 def message_cells(spark, source_dir):
-    return exports.message_cells(plans.archive_keyed_json(spark, source_dir))
+    return exports.message_cells(plans.archive_keyed_json(spark, source_dir, "drop"))
 
 
 def event_cells(spark, source_dir):
-    return exports.event_cells(plans.ingest_dns_events(spark, source_dir), "timestamp")
+    return exports.event_cells(plans.ingest_dns_events(spark, source_dir, "drop"), "timestamp")
 
 
 def search_document_json(spark, source_dir):

@@ -10,6 +10,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 from pyspark.sql import Window
 
 from dnsflow.functions.timefmt import utc_date_of
@@ -51,21 +52,31 @@ def land_topic_records(spark: SparkSession, source_dir: str, target: str | None
 
     Copies are removed before writing.  ``rebalance`` lets adaptive
     execution cut each (topic, day) into files of the advisory size, so a
-    hot day is written by many tasks and a quiet one by few.  Partitions
-    are overwritten dynamically, so running the job again over the same
-    records rewrites the same days with the same rows.
+    hot day is written by many tasks and a quiet one by few.  Records whose
+    topic position is in the table already are left out, so a run over the
+    same or overlapping records adds only what is new.
     """
-    target = target or run_dir(spark, "landed_topics")
-    landed = landed_records(spark, source_dir).hint("rebalance", "topic", "ingest_day")
-    (
-        landed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("topic", "ingest_day")
-        .parquet(target)
-    )
+    if target is None:
+        target, known = run_dir(spark, "landed_topics"), None
+    else:
+        known = _landed_positions(spark, target)
+    landed = landed_records(spark, source_dir)
+    if known is not None:
+        landed = landed.join(known, known.columns, "left_anti").select(*LANDED_COLUMNS)
+    landed = landed.hint("rebalance", "topic", "ingest_day")
+    landed.write.mode("append").partitionBy("topic", "ingest_day").parquet(target)
     return read_landed(spark, target)
 
 
+def _landed_positions(spark: SparkSession, target: str) -> DataFrame | None:
+    """Topic positions in the landed table; null where there is no table yet."""
+    try:
+        landed = read_landed(spark, target)
+    except AnalysisException:
+        return None
+    return landed.select("topic", "ingest_day", "src_partition", "src_offset")
+
+
 def read_landed(spark: SparkSession, target: str) -> DataFrame:
     schema = (
         "src_partition INT, src_offset BIGINT, ingest_time TIMESTAMP, msg_key STRING, "

@@ -42,7 +42,7 @@ def fan_out(
                 if on_write_error == "fail":
                     raise
                 log.warning("batch %s: write to %s failed and was skipped: %s", batch_id, name, exc)
-                results.append((name, "failed", f"{type(exc).__name__}: {exc}"[:500]))
+                results.append((name, "failed", f"{type(exc).__name__}: {exc}"))
     finally:
         batch.unpersist()
     return results

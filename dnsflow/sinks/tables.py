@@ -7,11 +7,9 @@ read (merge on read):
 * ``upsert`` reduces a batch to one row per key and overwrites that batch's
   folder.  A replayed batch rewrites the same folder with the same rows, so
   replays change nothing.
-* ``read`` keeps, per key, the row with the greatest order columns (topic
-  position for message and event tables), then of the latest batch; a
-  table without order columns (absolute counters) keeps the latest batch.
-  A record's position, not the batch it arrived in, decides, so the result
-  equals the batch job's whatever way the input was cut into batches.
+* ``read`` keeps, per key, the row of the latest batch, and within a batch the
+  one with the greatest order columns (topic position for message and event
+  tables).  A write that arrives later replaces an earlier one.
   ``latest_by_key`` plans as a partial aggregate, so a key written in every
   batch is reduced per task before the shuffle.
 
@@ -29,7 +27,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from dnsflow.operators.aggregate import latest_by_key
 
@@ -62,11 +59,12 @@ class KeyedTable:
     """A table with one row per ``key``, upserted batch by batch."""
 
     def __init__(self, path: str, key: str | Sequence[str], values: Sequence[str],
-                 order: Sequence[str] = ()):
+                 order: Sequence[str] = (), value_type: str = "STRING"):
         self.path = path.rstrip("/")
         self.keys = [key] if isinstance(key, str) else list(key)
         self.values = list(values)
         self.order = list(order)
+        self.value_type = value_type  # of the values of a table without batches
 
     def upsert(self, df: DataFrame, batch_id: int) -> None:
         """Write the latest row per key of ``df`` as batch ``batch_id``."""
@@ -78,15 +76,13 @@ class KeyedTable:
         batches = _batches(spark, self.path)
         cols = self.keys + self.values + self.order
         if not batches:
-            return spark.createDataFrame([], self._empty_schema(spark)).select(*self.keys, *self.values)
+            columns = [f"`{c}` STRING" for c in self.keys] + [f"`{c}` {self.value_type}" for c in self.values]
+            return spark.createDataFrame([], ", ".join(columns))
         paths = [f"{self.path}/{BATCH}={b}" for b in batches]
         deltas = spark.read.option("basePath", self.path).parquet(*paths).select(BATCH, *cols)
-        latest = latest_by_key(deltas, self.keys, self.values, [*self.order, BATCH])
+        latest = latest_by_key(deltas, self.keys, self.values, [BATCH, *self.order])
         return latest.select(*self.keys, *self.values)
 
-    def _empty_schema(self, spark):
-        return ", ".join(f"`{c}` STRING" for c in self.keys + self.values)
-
 
 class DeltaCounterTable:
     """Counters kept as per-batch increments, summed on read."""
@@ -107,14 +103,3 @@ class DeltaCounterTable:
         paths = [f"{self.path}/{BATCH}={b}" for b in batches]
         deltas = spark.read.option("basePath", self.path).parquet(*paths)
         return deltas.groupBy(self.key).agg(F.sum(self.value).cast("bigint").alias(self.value))
-
-
-def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
-    """All committed per-batch folders under ``path`` as one DataFrame."""
-    batches = _batches(spark, path)
-    if not batches:
-        return None
-    try:
-        return spark.read.option("basePath", path).parquet(*[f"{path}/{BATCH}={b}" for b in batches])
-    except AnalysisException:
-        return None

@@ -37,6 +37,7 @@ from dnsflow.functions import lines as L
 from dnsflow.operators import envelopes as env
 from dnsflow.operators import events as ev
 from dnsflow.operators import lines as line_ops
+from dnsflow.functions.timefmt import day_of, local_time_text, minute_label
 from dnsflow.operators.aggregate import counter_rows
 from dnsflow.operators.policy import apply_policy
 from dnsflow.plans.ingest import IngestOutputs
@@ -69,20 +70,12 @@ def _start(df: DataFrame, batch_fn, checkpoint: str, trigger: str, available_now
     return w.start()
 
 
-def unique_records(df: DataFrame, columns, copy_horizon: str | None = None) -> DataFrame:
+def unique_records(df: DataFrame, columns) -> DataFrame:
     """One row per record: ``RECORD_KEY`` plus ``columns``.
 
-    Without ``copy_horizon`` copies are recognised however late they come;
-    with it, the check is bounded by an arrival-time watermark.
+    Copies are recognised however late they come.
     """
-    if copy_horizon is None:
-        return df.select(*RECORD_KEY, *columns).dropDuplicates(RECORD_KEY)
-    keep = [c for c in columns if c != "ingest_time"]
-    return (
-        df.select(*RECORD_KEY, "ingest_time", *keep)
-        .withWatermark("ingest_time", copy_horizon)
-        .dropDuplicatesWithinWatermark(RECORD_KEY)
-    )
+    return df.select(*RECORD_KEY, *columns).dropDuplicates(RECORD_KEY)
 
 
 def _records(spark, source, topic, max_files_per_trigger):
@@ -97,36 +90,36 @@ def _records(spark, source, topic, max_files_per_trigger):
 
 def counter_table(target: str) -> KeyedTable:
     """Daily and total counters, absolute values per batch."""
-    return KeyedTable(target, "counter_key", ["n"])
+    return KeyedTable(target, "counter_key", ["n"], value_type="BIGINT")
 
 
 def count_dns_queries_stream(
     spark: SparkSession, source: str, target: str, checkpoint: str,
     trigger: str = "1 second", tz: str = "UTC", available_now: bool = False,
-    max_files_per_trigger: int | None = None, copy_horizon: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep ``dns:<day>`` and ``dns:total`` current from the resolver line stream."""
     use_rocksdb_state(spark)
     lines = line_ops.accepted_lines(_records(spark, source, "resolver_lines", max_files_per_trigger), tz=tz)
-    once = unique_records(lines, ["day"], copy_horizon)
+    once = unique_records(lines, ["day"])
     counts = counter_rows(once)
     table = counter_table(target)
     return _start(counts, table.upsert, checkpoint, trigger, available_now, name=None)
 
 
 def minute_table(target: str) -> KeyedTable:
-    return KeyedTable(target, ["day", "hour_minute"], ["n"])
+    return KeyedTable(target, ["day", "hour_minute"], ["n"], value_type="BIGINT")
 
 
 def minute_counts_stream(
     spark: SparkSession, source: str, target: str, checkpoint: str,
     trigger: str = "1 second", available_now: bool = False,
-    max_files_per_trigger: int | None = None, copy_horizon: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Per-minute counts, updating old minutes when late lines arrive."""
     use_rocksdb_state(spark)
     lines = line_ops.accepted_lines(_records(spark, source, "resolver_lines", max_files_per_trigger))
-    once = unique_records(lines, ["day", "hour_minute"], copy_horizon)
+    once = unique_records(lines, ["day", "hour_minute"])
     counts = once.groupBy("day", "hour_minute").agg(F.count(F.lit(1)).alias("n"))
     return _start(counts, minute_table(target).upsert, checkpoint, trigger, available_now)
 
@@ -146,11 +139,12 @@ def minute_counts_watermarked(
     lines = line_ops.accepted_lines(_records(spark, source, "resolver_lines", max_files_per_trigger))
     ts = lines.select(*RECORD_KEY, F.timestamp_seconds("epoch_seconds").alias("event_time"))
     ts = ts.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(RECORD_KEY)
+    start = local_time_text(F.unix_seconds("w.start"))
     counts = ts.groupBy(F.window("event_time", "1 minute").alias("w")).agg(
         F.count(F.lit(1)).alias("n")
     ).select(
-        F.date_format("w.start", "yyyy-MM-dd").alias("day"),
-        F.date_format("w.start", "HH_mm").alias("hour_minute"),
+        day_of(start).alias("day"),
+        minute_label(start).alias("hour_minute"),
         F.col("w.start").alias("minute_start"),
         "n",
     )
@@ -161,19 +155,19 @@ def minute_counts_watermarked(
 
 
 def running_sum_table(target: str) -> KeyedTable:
-    return KeyedTable(target, "counter_key", ["total"])
+    return KeyedTable(target, "counter_key", ["total"], value_type="BIGINT")
 
 
 def running_sum_stream(
     spark: SparkSession, source: str, target: str, checkpoint: str,
     trigger: str = "1 second", available_now: bool = False,
-    max_files_per_trigger: int | None = None, copy_horizon: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Running 64-bit total per counter key; keys never expire, and after
     each batch the keys it touched are written with their new totals."""
     use_rocksdb_state(spark)
     inc = _records(spark, source, "counter_increments", max_files_per_trigger)
-    once = unique_records(inc, ["counter_key", "amount"], copy_horizon)
+    once = unique_records(inc, ["counter_key", "amount"])
     totals = once.groupBy("counter_key").agg(
         F.sum(F.coalesce(F.col("amount").cast("bigint"), F.lit(0).cast("bigint"))).alias("total")
     )
@@ -186,15 +180,33 @@ def message_table(target: str) -> KeyedTable:
     return KeyedTable(target, "row_key", ["message"], ORDER)
 
 
-def _archive_batch(table: KeyedTable, on_error: str, quarantine: str | None):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if on_error == "quarantine" and quarantine:
-            bad = batch.where(F.col("status") != J.OK).select(
+def _quarantine_writer(on_error: str, folder: str | None):
+    """A function that writes a batch's rejected records aside, if the policy is to do so."""
+    if on_error == "quarantine" and not folder:
+        raise ValueError("on_error='quarantine' needs a quarantine folder")
+
+    def write(checked: DataFrame, batch_id: int) -> None:
+        if on_error == "quarantine":
+            bad = checked.where(F.col("status") != J.OK).select(
                 "src_partition", "src_offset", "ingest_time", "value", "status"
             )
-            bad.write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/batch={int(batch_id)}")
-        ok = apply_policy(batch, on_error)
-        table.upsert(ok.select("row_key", "message", *ORDER), batch_id)
+            bad.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch={int(batch_id)}")
+
+    return write
+
+
+def _archive_batch(table: KeyedTable, on_error: str, quarantine: str | None, skipped: tuple[str, ...] = ()):
+    """Records with a ``skipped`` status never stop the job, but are quarantined like others."""
+    set_aside = _quarantine_writer(on_error, quarantine)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            set_aside(batch, batch_id)
+            ok = apply_policy(batch.where(~F.col("status").isin(*skipped)), on_error)
+            table.upsert(ok.select("row_key", "message", *ORDER), batch_id)
+        finally:
+            batch.unpersist()
 
     return write
 
@@ -203,7 +215,7 @@ def archive_keyed_json_stream(
     spark: SparkSession, source: str, target: str, checkpoint: str,
     on_error: str = "fail", quarantine: str | None = None,
     trigger: str = "1 second", available_now: bool = False,
-    max_files_per_trigger: int | None = None, copy_horizon: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Upsert the latest message per row key from the keyed JSON stream.
 
@@ -212,7 +224,7 @@ def archive_keyed_json_stream(
     """
     use_rocksdb_state(spark)
     raw = _records(spark, source, "keyed_records", max_files_per_trigger)
-    recs = unique_records(raw, ["ingest_time", "msg_key", "value"], copy_horizon)
+    recs = unique_records(raw, ["ingest_time", "msg_key", "value"])
     checked = env.with_keyed_status(recs)
     fn = _archive_batch(message_table(target), on_error, quarantine)
     return _start(checked, fn, checkpoint, trigger, available_now, output_mode="append")
@@ -222,15 +234,15 @@ def archive_shipper_logs_stream(
     spark: SparkSession, source: str, target: str, checkpoint: str,
     on_error: str = "fail", quarantine: str | None = None,
     trigger: str = "1 second", available_now: bool = False,
-    max_files_per_trigger: int | None = None, copy_horizon: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Upsert the latest message per derived key from the shipper stream.
     Short messages are always skipped; ``on_error`` covers bad envelopes."""
     use_rocksdb_state(spark)
     raw = _records(spark, source, "shipper_records", max_files_per_trigger)
-    recs = unique_records(raw, ["ingest_time", "msg_key", "value"], copy_horizon)
-    checked = env.with_shipper_status(recs).where(F.col("status") != L.TOO_FEW_TOKENS)
-    fn = _archive_batch(message_table(target), on_error, quarantine)
+    recs = unique_records(raw, ["ingest_time", "msg_key", "value"])
+    checked = env.with_shipper_status(recs)
+    fn = _archive_batch(message_table(target), on_error, quarantine, skipped=(L.TOO_FEW_TOKENS,))
     return _start(checked, fn, checkpoint, trigger, available_now, output_mode="append")
 
 
@@ -238,22 +250,23 @@ def archive_shipper_logs_stream(
 
 def ingest_dns_events_stream(
     spark: SparkSession, source: str, target: str, checkpoint: str,
-    on_error: str = "fail", on_write_error: str = "fail", index_client=None,
+    on_error: str = "fail", on_write_error: str = "fail", index_client=None, quarantine: str | None = None,
     trigger: str = "1 second", tz: str = "UTC", available_now: bool = False,
-    max_files_per_trigger: int | None = None, copy_horizon: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """The full ingest: per batch, events, then documents, then counters
     (see ``dnsflow.plans.ingest.IngestOutputs`` for reading them back)."""
     use_rocksdb_state(spark)
     raw = _records(spark, source, "wrapped_records", max_files_per_trigger)
-    recs = unique_records(raw, ["ingest_time", "msg_key", "value"], copy_horizon)
-    lines = ev.accepted_wrapped_lines(recs, on_error=on_error, tz=tz)
+    recs = unique_records(raw, ["ingest_time", "msg_key", "value"])
     outputs = IngestOutputs(target, index_client=index_client)
+    set_aside = _quarantine_writer(on_error, quarantine)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        outputs.write(batch, batch_id, on_write_error)
+        set_aside(env.with_wrapped_status(batch), batch_id)
+        outputs.write(ev.accepted_wrapped_lines(batch, on_error=on_error, tz=tz), batch_id, on_write_error)
 
-    return _start(lines, write, checkpoint, trigger, available_now, output_mode="append")
+    return _start(recs, write, checkpoint, trigger, available_now, output_mode="append")
 
 
 # ------------------------------------------------------------------ preview
@@ -283,7 +296,7 @@ def preview_rows(records: DataFrame, topic: str) -> DataFrame:
 def extraction_preview_stream(
     spark: SparkSession, source: str, topic: str, checkpoint: str,
     sink: str = "console", trigger: str = "1 second", available_now: bool = False,
-    rows_per_batch: int = 20,
+    rows_per_batch: int = 2**31 - 1,
 ) -> StreamingQuery:
     """Print raw records and their extracted fields as batches arrive
     (``sink="memory"`` keeps them in a table named ``preview_<topic>``)."""

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import inspect
 import os
 from collections import Counter
+from functools import partial
 
 import duckdb
 import pytest
@@ -55,7 +57,9 @@ def _plan(name):
     for module in MODULES:
         fn = getattr(module, name, None)
         if callable(fn):
-            return fn
+            # The statements skip bad records; the jobs stop at them by default.
+            skips = "on_error" in inspect.signature(fn).parameters
+            return partial(fn, on_error="drop") if skips else fn
     return None
 
 

@@ -133,7 +133,7 @@ def test_full_ingest_stream(spark, run_root):
     assert got == {"dns:2018-11-07": 1, "dns:2018-11-08": 1, "dns:total": 2}
 
 
-def test_topic_position_not_batch_decides_the_latest_message(spark, run_root):
+def test_later_batch_decides_the_latest_message(spark, run_root):
     src, out, ck = (os.path.join(run_root, d) for d in ("source", "out", "ck"))
 
     def start():
@@ -144,28 +144,30 @@ def test_topic_position_not_batch_decides_the_latest_message(spark, run_root):
     _offer(spark, run_root, [(1, 9, AT, None, '{"rowKey":"k1","message":"from partition 1"}')])
     _run(start)
     got = {r.row_key: r.message for r in jobs.message_table(out).read(spark).collect()}
-    assert got == {"k1": "from partition 3"}
+    assert got == {"k1": "from partition 1"}
 
 
-def test_bounded_copy_check_gives_the_same_counters(spark, run_root):
-    src, out, ck = (os.path.join(run_root, d) for d in ("source", "out", "ck"))
+def test_every_record_is_archived_or_quarantined(spark, run_root):
+    src, out, ck, bad = (os.path.join(run_root, d) for d in ("source", "out", "ck", "bad"))
+    # Made-up envelopes: good, cut short, and with text after the object.
+    values = ['{"rowKey":"k1","message":"m"}', '{"rowKey":', '{"rowKey":"k2","message":"m"} x', '{"rowKey":"k3","message":"m"}{}']
+    _offer(spark, run_root, [(0, k, AT, None, value) for k, value in enumerate(values)])
+    _run(lambda: jobs.archive_keyed_json_stream(
+        spark, src, out, ck, on_error="quarantine", quarantine=bad, available_now=True))
+    assert [r.row_key for r in jobs.message_table(out).read(spark).collect()] == ["k1"]
+    rows = spark.read.parquet(bad).collect()
+    assert sorted((r.src_offset, r.status) for r in rows) == [(1, "bad_json"), (2, "bad_json"), (3, "bad_json")]
 
-    def start():
-        return jobs.count_dns_queries_stream(spark, src, out, ck, available_now=True, copy_horizon="1 hour")
 
-    _offer(spark, run_root, [(0, 0, AT, None, L4), (0, 1, AT, None, L1)])
-    _run(start)
-    # A copy of the first record arrives with the next batch, inside the horizon.
-    _offer(spark, run_root, [(0, 0, AT, None, L4), (0, 2, AT, None, L1)])
-    _run(start)
-    got = {r.counter_key: r.n for r in jobs.counter_table(out).read(spark).collect()}
-    assert got == {"dns:2018-11-07": 2, "dns:2018-11-08": 1, "dns:total": 3}
+def test_quarantine_needs_a_folder(spark, run_root):
+    with pytest.raises(ValueError, match="quarantine folder"):
+        jobs.ingest_dns_events_stream(spark, run_root, run_root, run_root, on_error="quarantine")
 
 
 def test_kafka_rows_become_topic_records(spark):
     # Made-up rows in the Kafka source's schema.
     kafka = spark.createDataFrame(
-        [(b"k", L1.encode(), "log_dns", 3, 41, AT, 0), (None, None, "log_dns", 3, 42, AT, 0)],
+        [(b"k", L1.encode(), "resolver_log", 3, 41, AT, 0), (None, None, "resolver_log", 3, 42, AT, 0)],
         "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT",
     )
     rows = kafka_records(kafka).collect()
