@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 from dnsflow.llm import text_arrays as ta
 from dnsflow.llm.tables import narrow, saved
 
-BYTES_PER_SLOT = 256
-MIN_BITS, MAX_BITS = 16, 24
+BYTES_PER_SLOT = 32
+MIN_BITS, MAX_BITS = 16, 22
 BLOCK = 1 << 14
 PRIOR_WORDS = 2.0
-MERGE_GROUPS = 32
+MERGE_GROUPS = 4
 
 _WORD_BYTES = ta.alphanumeric_table()
 _COUNTS = "block int, counts binary"
