@@ -30,6 +30,7 @@ MIN_BITS, MAX_BITS = 16, 22
 BLOCK = 1 << 14
 PRIOR_WORDS = 2.0
 MERGE_GROUPS = 4
+COUNTED_BYTES = 8 << 20  # counting costs a pass over the tables for each slice of text
 
 _WORD_BYTES = ta.alphanumeric_table()
 _COUNTS = "block int, counts binary"
@@ -59,7 +60,7 @@ def _counter(bits: int):
         # words and pairs, each for target and corpus
         tables = np.zeros((2, 2, 1 << bits), np.uint32)
         for batch in batches:
-            for part in ta.slices(batch, "text"):
+            for part in ta.slices(batch, "text", COUNTED_BYTES):
                 found = ta.words(*ta.buffers(part.column("text")), _WORD_BYTES)
                 target = np.array(part.column("target"), bool)[found.text_of]
                 word, pair, opens = _slots(found, bits)

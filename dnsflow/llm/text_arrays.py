@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WINDOW = 1 << 18
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 TEXT_BITS = 13
 BATCH_TEXTS = 1 << TEXT_BITS
 
