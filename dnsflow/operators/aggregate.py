@@ -32,6 +32,14 @@ def counter_rows(events: DataFrame, day_col: str = "day") -> DataFrame:
     ).where(F.col("n") > 0)
 
 
+def increment_rows(events: DataFrame) -> DataFrame:
+    """What each second of arrivals (``batch_id``) adds to the counters of ``counter_rows``."""
+    sums = events.withColumn("batch_id", F.unix_seconds("ingest_time")).rollup("batch_id", "day").agg(
+        F.count(F.lit(1)).alias("delta"), F.grouping("batch_id").alias("all_batches"), F.grouping("day").alias("all_days"))
+    key = F.when(F.col("all_days") == 1, F.lit(TOTAL_KEY)).otherwise(F.concat(F.lit(DAY_PREFIX), F.col("day")))
+    return sums.where("all_batches = 0").select("batch_id", key.alias("counter_key"), "delta")
+
+
 def running_sum(increments: DataFrame, key: str = "counter_key", amount: str = "amount") -> DataFrame:
     """64-bit total per key; a null amount adds 0 but its key still appears."""
     return increments.groupBy(key).agg(

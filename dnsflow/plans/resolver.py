@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dnsflow.functions import lines as L
+from dnsflow.functions.pseudonyms import keyed_token
 from dnsflow.functions.timefmt import utc_day
-from dnsflow.operators import graph, reports
+from dnsflow.operators import graph, habits, reports
 from dnsflow.operators import lines as ops
-from dnsflow.operators.aggregate import counter_rows
+from dnsflow.operators.aggregate import counter_rows, increment_rows
 from dnsflow.sources import distinct_records, read_table
 
 TOPIC = "resolver_lines"
@@ -201,3 +202,40 @@ def client_name_components(spark, source_dir):
 
 def client_volume_anomalies(spark, source_dir):
     return reports.volume_anomalies(accepted_events(spark, source_dir, ["client_ip", "day"]))
+
+
+def counter_increment_commands(spark, source_dir):
+    """What each second of arrivals adds to the query counters."""
+    return increment_rows(accepted_events(spark, source_dir, ["day", "ingest_time"]))
+
+
+def lookup_regularity(spark, source_dir):
+    """How evenly a client's lookups of a name are spaced, to find machines that call home on a timer."""
+    return habits.lookup_regularity(accepted_lines_any(spark, source_dir, ["client_ip", "query_name", "epoch_seconds"]))
+
+
+def names_looked_up_together(spark, source_dir, window: int = 10):
+    """Pairs of names that clients look up within seconds of each other."""
+    return habits.names_together(accepted_lines_any(spark, source_dir, ["client_ip", "query_name", "epoch_seconds"]), window)
+
+
+def tunnel_indicators(spark, source_dir):
+    """Number and randomness of the subdomains a client asks for, per zone."""
+    return habits.tunnel_indicators(accepted_events(spark, source_dir, ["client_ip", "query_name"]))
+
+
+def pseudonymous_events(spark, source_dir, secret: bytes):
+    """Query events for sharing: client addresses become tokens keyed by ``secret``.
+
+    Names of reverse lookups hold addresses and are cut to their zone.  Lines
+    whose name does not end in a dot may have an address in the wrong column
+    and are left out.
+    """
+    events = ops.accepted_lines(_records(spark, source_dir))
+    events = events.where(L.token(L.tokens(F.col("value")), 4).endswith("."))
+    name = F.col("query_name")
+    for zone in ("in-addr.arpa", "ip6.arpa"):
+        name = F.when(F.lower("query_name").endswith(f".{zone}"), zone).otherwise(name)
+    return distinct_records(events.select(
+        "src_partition", "src_offset", "epoch_seconds", keyed_token(F.col("client_ip"), secret).alias("client_token"),
+        name.alias("query_name"), "ip_version"))

@@ -17,6 +17,7 @@ from dnsflow.functions.timefmt import utc_date_of
 from dnsflow.operators import envelopes as env
 from dnsflow.operators import lines as line_ops
 from dnsflow.operators.aggregate import running_sum as sum_by_key
+from dnsflow.plans.resolver import count_dns_queries
 from dnsflow.sinks.paths import run_dir
 from dnsflow.sources import TEXT_TOPICS, distinct_records, read_table
 
@@ -155,6 +156,14 @@ def running_sum(spark, source_dir):
     return sum_by_key(_increments(spark, source_dir))
 
 
+def counter_store_audit(spark, source_dir):
+    """Query counters summed from increments beside a recount of the log lines."""
+    stored = running_sum(spark, source_dir).where(F.startswith("counter_key", F.lit("dns:"))).withColumnRenamed("total", "stored")
+    counted = count_dns_queries(spark, source_dir).withColumnRenamed("n", "counted")
+    drift = F.coalesce("stored", F.lit(0)) - F.coalesce("counted", F.lit(0))
+    return stored.join(counted, "counter_key", "full").select("counter_key", "stored", "counted", drift.alias("drift"))
+
+
 def running_sum_daily_snapshots(spark, source_dir):
     """Total of each key at the end of every UTC arrival day with increments.
 

@@ -23,6 +23,11 @@ COUNTER_SCHEMA = (
     "src_partition INT, src_offset BIGINT, ingest_time TIMESTAMP, counter_key STRING, amount INT"
 )
 
+TRACE_SCHEMA = (
+    "src_partition INT, src_offset BIGINT, ingest_time TIMESTAMP, path STRING, "
+    "origin_host STRING, origin_line BIGINT, value STRING"
+)
+
 # The four topics whose payload is one text value.
 TEXT_TOPICS = ("resolver_lines", "keyed_records", "shipper_records", "wrapped_records")
 
@@ -35,7 +40,7 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def schema_of(name: str) -> str:
-    return COUNTER_SCHEMA if name == "counter_increments" else TOPIC_SCHEMA
+    return {"counter_increments": COUNTER_SCHEMA, "traced_records": TRACE_SCHEMA}.get(name, TOPIC_SCHEMA)
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

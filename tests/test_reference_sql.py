@@ -16,9 +16,9 @@ from functools import partial
 import duckdb
 import pytest
 
-from dnsflow.plans import envelopes, exports, reference_sql, resolver, topics
+from dnsflow.plans import envelopes, exports, lookups, reference_sql, resolver, topics
 
-TABLES = ("resolver_lines", "keyed_records", "shipper_records", "wrapped_records", "counter_increments")
+TABLES = ("resolver_lines", "keyed_records", "shipper_records", "wrapped_records", "counter_increments", "lookup_lines")
 
 
 def _norm(value):
@@ -50,7 +50,7 @@ def _spark_rows(df):
 
 
 REPORTS = sorted(reference_sql.all_sql())
-MODULES = (resolver, envelopes, topics, exports)
+MODULES = (resolver, envelopes, topics, exports, lookups)
 
 
 def _plan(name):
