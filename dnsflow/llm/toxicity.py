@@ -186,10 +186,14 @@ def toxicity(docs: DataFrame, model: SeverityModel, toxic_from: float = TOXIC_FR
 
 
 def without_toxic(docs: DataFrame, model: SeverityModel, toxic_from: float = TOXIC_FROM) -> DataFrame:
-    """``docs`` without those whose expected severity is ``toxic_from`` or more."""
-    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in ta.slices(batch, "text"):
-                yield part.filter(pa.array(model.severity(part.column("text")) < toxic_from))
+    """``docs`` without those whose expected severity is ``toxic_from`` or more.
+
+    Only texts go to the Python workers, and only verdicts come back.
+    """
+    @F.arrow_udf("boolean")
+    def clean(text: pa.Array) -> pa.Array:
+        parts = ta.slices(pa.RecordBatch.from_arrays([text], ["text"]), "text")
+        severity = [model.severity(part.column("text")) for part in parts]
+        return pa.array(np.concatenate([np.zeros(0), *severity]) < toxic_from)
 
-    return docs.mapInArrow(clean, docs.schema)
+    return docs.where(clean(F.col("text").cast("string")))
