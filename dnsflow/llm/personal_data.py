@@ -26,7 +26,7 @@ from dnsflow.llm.tables import saved
 # A match starts where the last one ended or where a run of its characters begins.
 # Possessive repeats keep the matcher from trying the rest of a failed run again.
 CHECKED = {
-    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[\x20-]?[0-9]){12,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
@@ -40,7 +40,11 @@ CONTEXT_CHARS = 24
 CUES = r"(?i)(phone|call|tel|fax|mobile|card|account|iban|passport|ssn|id|user|login|password|secret|token|key)"
 MIN_PRECISION = 0.9
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
-_SPAN = "array<struct<kind: string, start: int, end: int, value: string>>"
+_SPAN = "array<struct<kind: string, start: int, end: int, value: string, before: string>>"
+_PLAIN = "array<struct<kind: string, start: int, end: int>>"
+# Long texts hold many spans.  Steps over all spans of a text go by blocks of so many,
+# so that their time does not grow with the square of the number of spans.
+_BLOCK = 64
 _LENGTHS = (10, 13, 17, 25)
 _VALUES = (range(3), range(4), range(len(_LENGTHS) + 1), range(2), range(2))
 
@@ -50,20 +54,42 @@ def _with(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _blocks(items: Column) -> Column:
+    """An array cut into arrays of ``_BLOCK`` items; none for an empty array."""
+    numbers = F.sequence(F.lit(0), F.floor((F.size(items) - 1) / _BLOCK).cast("int"))
+    return F.transform(F.when(F.size(items) > 0, numbers).otherwise(F.array().cast("array<int>")),
+                       lambda k: F.slice(items, k * _BLOCK + 1, _BLOCK))
+
+
+def _before_each(first: int, items: Column, step) -> Column:
+    """For each of ``items``, what ``step`` made of ``first`` and all items before it; and at last of all."""
+    return F.aggregate(items, F.array(F.lit(first)), lambda done, x: F.concat(done, F.array(step(F.element_at(done, -1), x))))
+
+
 def _located(text: Column, kind: str, pattern: str) -> Column:
-    """All matches from the left, without overlaps, with their places in code points."""
+    """All matches from the left, without overlaps, with their places in code points.
+
+    ``before`` is the text before a match, from the match before it on and of
+    at most ``CONTEXT_CHARS`` characters.
+    """
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.transform(F.split(text, pattern, -1), F.length)
-    pieces = _with(gaps, lambda g: F.transform(matches, lambda x, i: F.struct(F.get(g, i).alias("gap"), x.alias("value"))))
+    pieces = _with(F.split(text, pattern, -1), lambda gaps: F.transform(matches, lambda x, i: F.struct(
+        F.length(F.get(gaps, i)).alias("gap"), F.right(F.get(gaps, i), F.lit(CONTEXT_CHARS)).alias("before"), x.alias("value"))))
 
     def step(done: Column, piece: Column) -> Column:
         start = done["at"] + piece["gap"]
         end = start + F.length(piece["value"])
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), piece["value"].alias("value"))
+        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"),
+                        piece["value"].alias("value"), piece["before"].alias("before"))
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
-    return F.aggregate(pieces, empty, step, lambda x: x["spans"])
+    def placed(blocks: Column) -> Column:
+        sizes = F.transform(blocks, lambda block: F.aggregate(
+            block, F.lit(0), lambda n, x: n + x["gap"] + F.length(x["value"])))
+        return _with(_before_each(0, sizes, lambda at, n: at + n), lambda starts: F.transform(blocks, lambda block, k: F.aggregate(
+            block, F.struct(F.get(starts, k).alias("at"), F.array().cast(_SPAN).alias("spans")), step, lambda x: x["spans"])))
+
+    return F.flatten(_with(_with(pieces, _blocks), placed))
 
 
 def _n_digits(value: Column) -> Column:
@@ -95,23 +121,34 @@ def _plain(spans: Column) -> Column:
     return F.transform(spans, lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
 
 
+def _ranges(spans: Column) -> Column:
+    """Spans in blocks, each with the stretch of text that it reaches over."""
+    return F.transform(_blocks(spans), lambda block: F.struct(
+        F.array_min(F.transform(block, lambda x: x["start"])).alias("start"),
+        F.array_max(F.transform(block, lambda x: x["end"])).alias("end"), block.alias("spans")))
+
+
 def _overlap(a: Column, b: Column) -> Column:
     return (a["start"] < b["end"]) & (b["start"] < a["end"])
 
 
-def _code(text: Column, proposal: Column) -> Column:
+def _meets(span: Column, ranges: Column, counts=lambda other: F.lit(True)) -> Column:
+    """Whether ``span`` overlaps one of the spans in ``ranges`` that ``counts``."""
+    return F.exists(ranges, lambda block: _overlap(span, block) & F.exists(
+        block["spans"], lambda other: _overlap(span, other) & counts(other)))
+
+
+def _code(proposal: Column) -> Column:
     """A proposal's features as one number: pattern, share of digits, length, separators, cue before it."""
     value = proposal["value"]
     plain = F.length(F.regexp_replace(value, "[^A-Za-z0-9]", ""))
     share = _n_digits(value) / F.greatest(plain, F.lit(1))
-    before = F.substring(text, F.greatest(proposal["start"] - CONTEXT_CHARS, F.lit(0)) + 1,
-                         F.least(proposal["start"], F.lit(CONTEXT_CHARS)))
     features = [
         F.array_position(F.array(*map(F.lit, PROPOSED)), proposal["kind"]).cast("int") - 1,
         F.when(share < 0.25, 0).when(share < 0.6, 1).when(share < 1, 2).otherwise(3),
         sum(F.when(plain >= n, 1).otherwise(0) for n in _LENGTHS),
         F.when(plain < F.length(value), 1).otherwise(0),
-        F.when(F.rlike(before, F.lit(CUES)), 1).otherwise(0),
+        F.when(F.rlike(proposal["before"], F.lit(CUES)), 1).otherwise(0),
     ]
     code = F.lit(0)
     for feature, values in zip(features, _VALUES, strict=True):
@@ -129,13 +166,12 @@ def with_proposals(docs: DataFrame, text: Column) -> DataFrame:
         kind: F.when(worth.get(kind, digits), _located(text, kind, pattern)).otherwise(none)
         for kind, pattern in (CHECKED | PROPOSED).items()
     }
-    sure = F.concat(*(_passing(found[kind], kind) for kind in CHECKED))
+    sure = F.concat(*(_plain(_passing(found[kind], kind)) for kind in CHECKED))
     docs = docs.withColumns({"_sure": sure, "_proposed": F.concat(*(found[kind] for kind in PROPOSED))})
-    secrets = F.filter("_proposed", lambda x: x["kind"] == "secret")
-    proposals = F.transform("_proposed", lambda x: F.struct(
+    known = F.concat("_sure", _plain(F.filter("_proposed", lambda x: x["kind"] == "secret")))
+    proposals = _with(_with(known, _ranges), lambda ranges: F.transform("_proposed", lambda x: F.struct(
         x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end"),
-        _code(text, x).alias("code"),
-        (F.exists("_sure", lambda y: _overlap(x, y)) | F.exists(secrets, lambda y: _overlap(x, y))).alias("personal")))
+        _code(x).alias("code"), _meets(x, ranges).alias("personal"))))
     return docs.withColumn("_proposed", F.when(F.size("_proposed") > 0, proposals).otherwise(
         F.array().cast("array<struct<kind: string, start: int, end: int, code: int, personal: boolean>>")))
 
@@ -204,12 +240,13 @@ def accepted_codes(proposals: DataFrame) -> list[int]:
 def _chosen(accepted: list[int]) -> Column:
     """Checked spans, then accepted proposals that overlap neither these nor one of an earlier pattern."""
     if not accepted:
-        return _plain(F.col("_sure"))
+        return F.col("_sure")
     order = F.array(*map(F.lit, PROPOSED))
-    good = F.filter("_proposed", lambda x: x["code"].isin(accepted))
-    more = _with(good, lambda g: F.filter(g, lambda x: ~F.exists("_sure", lambda y: _overlap(x, y)) & ~F.exists(
-        g, lambda y: _overlap(x, y) & (F.array_position(order, y["kind"]) < F.array_position(order, x["kind"])))))
-    return F.concat(_plain(F.col("_sure")), F.when(F.size("_proposed") > 0, _plain(more)).otherwise(F.array()))
+    good = _plain(F.filter("_proposed", lambda x: x["code"].isin(accepted)))
+    free = _with(_with(F.col("_sure"), _ranges), lambda sure: F.filter(good, lambda x: ~_meets(x, sure)))
+    more = _with(_with(good, _ranges), lambda ranges: F.filter(free, lambda x: ~_meets(
+        x, ranges, lambda y: F.array_position(order, y["kind"]) < F.array_position(order, x["kind"]))))
+    return F.concat("_sure", F.when(F.size("_proposed") > 0, more).otherwise(F.array().cast(_PLAIN)))
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:
@@ -231,16 +268,25 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
     """
     accepted = accepted_codes(with_proposals(docs.select("doc_id", "text"), F.col("text")).select("doc_id", "_proposed"))
     rows = with_proposals(docs, F.col("text")).withColumn("_spans", _chosen(accepted))
-    ordered = F.array_sort(F.transform("_spans", lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind"))))
-
-    def step(done: Column, span: Column) -> Column:
-        # Where checked spans overlap, the later one masks what the earlier left over.
-        start = F.greatest(span["start"], done["at"])
-        piece = F.concat(F.substring("text", done["at"] + 1, start - done["at"]), F.lit("<"), span["kind"], F.lit(">"))
-        more = F.when(span["end"] > done["at"], F.array(piece)).otherwise(F.array().cast("array<string>"))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["parts"], more).alias("parts"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    masked = F.aggregate(ordered, start, step, lambda x: F.concat(
-        F.array_join(x["parts"], ""), F.substring("text", x["at"] + 1, F.length("text"))))
+    ordered = F.sort_array(F.transform("_spans", lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind"))))
+
+    def masked_block(block: Column, first: Column, last: Column) -> Column:
+        """The text from ``first`` to ``last`` with the spans of ``block`` masked."""
+        def step(done: Column, span: Column) -> Column:
+            # Where checked spans overlap, the later one masks what the earlier left over.
+            start = F.greatest(span["start"], done["at"])
+            piece = F.concat(F.substring(done["text"], done["at"] - first + 1, start - done["at"]), F.lit("<"), span["kind"], F.lit(">"))
+            more = F.when(span["end"] > done["at"], F.array(piece)).otherwise(F.array().cast("array<string>"))
+            return F.struct(F.greatest(done["at"], span["end"]).alias("at"), done["text"].alias("text"), F.concat(done["parts"], more).alias("parts"))
+
+        start = F.struct(first.alias("at"), F.substring("text", first + 1, last - first).alias("text"), F.array().cast("array<string>").alias("parts"))
+        return F.aggregate(block, start, step, lambda x: F.array_join(x["parts"], ""))
+
+    def masked_text(blocks: Column) -> Column:
+        ends = F.transform(blocks, lambda block: F.array_max(F.transform(block, lambda x: x["end"])))
+        return _with(_before_each(0, ends, lambda at, end: F.greatest(at, end)), lambda at: F.concat(
+            F.array_join(F.transform(blocks, lambda block, k: masked_block(block, F.get(at, k), F.get(at, k + 1))), ""),
+            F.substring("text", F.element_at(at, -1) + 1, F.length("text"))))
+
+    masked = _with(_with(ordered, _blocks), masked_text)
     return rows.withColumn("text", F.when(F.size("_spans") > 0, masked).otherwise(F.col("text"))).select(docs.columns)

@@ -247,3 +247,15 @@ def test_raking_meets_its_targets(spark):
     sample = mixing.mixed_sample(docs, {"none": ["zzz"]}, {"lang": {"en": 0.5}}, keep=0.4)
     share = {r.lang: r.n for r in sample.where("taken").groupBy("lang").agg({"n_tokens": "sum"}).toDF("lang", "n").collect()}
     assert abs(share["en"] / sum(share.values()) - 0.5) < 0.05
+
+
+def test_personal_data_in_a_text_with_many_spans(spark):
+    # Addresses made up for the test; more of them than one block of spans holds.
+    mails = [f"user{k}@mail{k % 7}.org" for k in range(1000)]
+    text = "é " + " or ".join(mails)
+    docs = table(spark, [(1, text), (2, "a@b" + ".c" * 20_000)])
+    spans = {r.doc_id: r.spans for r in personal_spans(docs).collect()}
+    assert [text[x.start:x.end] for x in spans[1]] == mails
+    assert [(x.start, x.end) for x in spans[2]] == [(0, 40_003)]
+    masked = {r.doc_id: r.text for r in without_personal_data(docs).collect()}
+    assert masked == {1: "é " + " or ".join(["<email>"] * 1000), 2: "<email>"}
