@@ -1,4 +1,4 @@
-"""The full ingest job's outputs for one batch of collector envelopes.
+"""Event table, search documents and counters of one batch of accepted lines.
 
 Used as is by the batch run (the whole table as batch 0) and by the stream,
 which calls ``IngestOutputs.write`` from ``foreachBatch``.  Batch ids order
@@ -18,40 +18,50 @@ from dnsflow.sinks.fanout import fan_out
 from dnsflow.sinks.tables import DeltaCounterTable, KeyedTable
 
 ORDER = ["src_partition", "src_offset"]
-EVENT_VALUES = ["date", "hour", "timestamp", "clientIp", "requestAddress", "ipVersion", "message"]
-DOC_VALUES = [f for f in ev.FULL_DOCUMENT if f != "rokey"]
 
 
 class IngestOutputs:
     """Event table, document table and counters of one ingest job under ``root``.
 
-    ``index_client`` optionally also sends each batch's documents to a
-    search index (a factory, see ``dnsflow.sinks.exports.index_documents``).
+    ``index_client`` and ``counter_client`` optionally also send each batch's
+    documents to a search index and its counters to a counter store
+    (factories, see ``dnsflow.sinks.exports``).  The event table stores the
+    epoch as ``epoch_name``; documents have the fields of ``document``.
     """
 
-    def __init__(self, root: str, index_client=None):
+    def __init__(self, root: str, index_client=None, counter_client=None,
+                 epoch_name: str = "timestamp", document: tuple[str, ...] = ev.FULL_DOCUMENT):
         self.root = root.rstrip("/")
-        self.events = KeyedTable(f"{self.root}/events", "row_key", EVENT_VALUES, ORDER)
-        self.documents = KeyedTable(f"{self.root}/documents", "rokey", DOC_VALUES, ORDER)
+        self.epoch_name = epoch_name
+        self.document = document
+        self.event_values = ["date", "hour", epoch_name, "clientIp", "requestAddress", "ipVersion", "message"]
+        self.document_values = [f for f in document if f != "rokey"]
+        self.events = KeyedTable(f"{self.root}/events", "row_key", self.event_values, ORDER)
+        self.documents = KeyedTable(f"{self.root}/documents", "rokey", self.document_values, ORDER)
         self.counters = DeltaCounterTable(f"{self.root}/counters")
         self.index_client = index_client
+        self.counter_client = counter_client
 
     # Each writer takes the batch's accepted lines (one row per record).
     def _write_events(self, lines: DataFrame, batch_id: int) -> None:
-        rows = lines.select("row_key", *ORDER, *ev.event_columns(lines, "timestamp"))
+        rows = lines.select("row_key", *ORDER, *ev.event_columns(lines, self.epoch_name))
         self.events.upsert(rows, batch_id)
 
     def _write_documents(self, lines: DataFrame, batch_id: int) -> None:
         docs = lines.select(
             F.col("row_key").alias("rokey"), *ORDER, *ev.event_columns(lines, "timestamp")
-        ).select("rokey", *DOC_VALUES, *ORDER)
+        ).select("rokey", *self.document_values, *ORDER)
         self.documents.upsert(docs, batch_id)
         if self.index_client is not None:
             fresh = ev.latest_documents(docs, ORDER)
             exports.index_documents(ev.document_json(fresh), self.index_client)
 
     def _write_counters(self, lines: DataFrame, batch_id: int) -> None:
-        self.counters.add(counter_rows(lines.select("day")), batch_id)
+        increments = counter_rows(lines.select("day"))
+        self.counters.add(increments, batch_id)
+        if self.counter_client is not None:
+            changed = self.counters.read(lines.sparkSession).join(increments.select("counter_key"), "counter_key", "left_semi")
+            exports.export_counters(changed, self.counter_client)
 
     def write(self, lines: DataFrame, batch_id: int, on_write_error: str = "fail"):
         """Write accepted lines (one row per record) as batch ``batch_id``:
@@ -66,10 +76,16 @@ class IngestOutputs:
         )
 
     def read_events(self, spark: SparkSession) -> DataFrame:
-        return self.events.read(spark).select("row_key", *EVENT_VALUES)
+        return self.events.read(spark).select("row_key", *self.event_values)
 
     def read_documents(self, spark: SparkSession) -> DataFrame:
-        return self.documents.read(spark).select(*ev.FULL_DOCUMENT)
+        return self.documents.read(spark).select(*self.document)
 
     def read_counters(self, spark: SparkSession) -> DataFrame:
         return self.counters.read(spark).where(F.col("n") > 0)
+
+
+def line_outputs(root: str, index_client=None, counter_client=None) -> IngestOutputs:
+    """Outputs of the job that reads bare resolver lines: its event table calls
+    the epoch ``millisecond``, and its documents have four fields."""
+    return IngestOutputs(root, index_client, counter_client, "millisecond", ev.SHORT_DOCUMENT)

@@ -110,6 +110,20 @@ def export_cells(cells: DataFrame, client_factory, chunk_rows: int = 1000) -> No
     )
 
 
+def export_counters(counters: DataFrame, client_factory, chunk_rows: int = 1000) -> None:
+    """Set counters through a counter store client whose ``set(pairs)`` takes
+    a list of ``(counter_key, n)``.
+
+    ``n`` is a counter's value, not an increment, so sending a batch again
+    after a failure changes nothing.
+    """
+    send_partitions(
+        counters.select("counter_key", "n"), client_factory,
+        lambda c, rows: c.set([(r.counter_key, r.n) for r in rows]),
+        chunk_rows,
+    )
+
+
 def index_documents(docs_json: DataFrame, client_factory, chunk_rows: int = 1000) -> None:
     """Bulk-index ``rokey, doc`` pairs through a document store client
     whose ``index(pairs)`` takes a list of ``(id, json_body)``."""

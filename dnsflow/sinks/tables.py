@@ -24,6 +24,7 @@ its increments instead of adding them twice.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,15 +74,41 @@ class KeyedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current table: per key, the row of the latest batch and order."""
+        deltas = self.writes(spark)
+        if deltas is None:
+            return self._empty(spark)
+        return latest_by_key(deltas, self.keys, self.values, [BATCH, *self.order])
+
+    def writes(self, spark: SparkSession) -> DataFrame | None:
+        """What every batch wrote, with its id and order columns; ``None`` before the first batch."""
         batches = _batches(spark, self.path)
-        cols = self.keys + self.values + self.order
         if not batches:
-            columns = [f"`{c}` STRING" for c in self.keys] + [f"`{c}` {self.value_type}" for c in self.values]
-            return spark.createDataFrame([], ", ".join(columns))
+            return None
         paths = [f"{self.path}/{BATCH}={b}" for b in batches]
-        deltas = spark.read.option("basePath", self.path).parquet(*paths).select(BATCH, *cols)
-        latest = latest_by_key(deltas, self.keys, self.values, [BATCH, *self.order])
-        return latest.select(*self.keys, *self.values)
+        rows = spark.read.option("basePath", self.path).parquet(*paths)
+        return rows.select(BATCH, *self.keys, *self.values, *self.order)
+
+    def _empty(self, spark: SparkSession) -> DataFrame:
+        columns = [f"`{c}` STRING" for c in self.keys] + [f"`{c}` {self.value_type}" for c in self.values]
+        return spark.createDataFrame([], ", ".join(columns))
+
+
+class SharedTable:
+    """One keyed table that several jobs feed, each into a folder of its own.
+
+    Batch ids of different jobs say nothing about each other, so the greatest
+    ``order`` alone decides which write of a key is the latest.
+    """
+
+    def __init__(self, path: str, jobs: Sequence[str], key: str, values: Sequence[str], order: Sequence[str]):
+        self.parts = {job: KeyedTable(f"{path.rstrip('/')}/{job}", key, values, order) for job in jobs}
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        parts = list(self.parts.values())
+        written = [rows for part in parts if (rows := part.writes(spark)) is not None]
+        if not written:
+            return parts[0].read(spark)
+        return latest_by_key(reduce(DataFrame.unionByName, written), parts[0].keys, parts[0].values, parts[0].order)
 
 
 class DeltaCounterTable:

@@ -8,12 +8,7 @@ Record copies (a landing batch written twice) are removed with a streaming
 ``dropDuplicates`` on ``(src_partition, src_offset)``.  Its state holds one
 small key per record and is checkpointed with the query, so a copy arriving
 in a later batch, or after a restart, is still recognised.  That state grows
-with the topic; a job given ``copy_horizon`` (for example ``"6 hours"``)
-instead keeps each key only until the arrival-time watermark passes it by
-that much, so state stays bounded, at the price of counting a copy twice if
-it arrives later than the horizon (and dropping records whose arrival time
-is already behind the watermark).  The state store
-is RocksDB (on local disk of each executor, snapshotted to the checkpoint),
+with the topic.  The state store is RocksDB (on local disk of each executor, snapshotted to the checkpoint),
 which holds far more keys than executor memory.  Counters are streaming
 aggregates in update mode: each batch emits the absolute value of every
 counter it changed, and the sink keeps the value of the latest batch.  No
@@ -40,8 +35,8 @@ from dnsflow.operators import lines as line_ops
 from dnsflow.functions.timefmt import day_of, local_time_text, minute_label
 from dnsflow.operators.aggregate import counter_rows
 from dnsflow.operators.policy import apply_policy
-from dnsflow.plans.ingest import IngestOutputs
-from dnsflow.sinks.tables import KeyedTable
+from dnsflow.plans.ingest import IngestOutputs, line_outputs
+from dnsflow.sinks.tables import KeyedTable, SharedTable
 from dnsflow.sources import RECORD_KEY, read_stream
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -126,7 +121,8 @@ def minute_counts_stream(
 
 def minute_counts_watermarked(
     spark: SparkSession, source: str, target: str, checkpoint: str,
-    lateness: str = "10 minutes", trigger: str = "1 second", available_now: bool = False,
+    lateness: str = "10 minutes", max_ahead_seconds: int = 3600,
+    trigger: str = "1 second", available_now: bool = False,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Per-minute counts that close each minute once the event-time
@@ -135,8 +131,13 @@ def minute_counts_watermarked(
     Append mode emits each minute once, when it closes, and the state of
     closed minutes (and of the copy check) is evicted, so state stays
     bounded however long the stream runs.  The Parquet sink is exactly-once.
+
+    A line dated more than ``max_ahead_seconds`` after it arrived comes from a
+    wrong clock.  It would close all minutes up to its own and so shut out
+    real traffic; such lines are left out.
     """
     lines = line_ops.accepted_lines(_records(spark, source, "resolver_lines", max_files_per_trigger))
+    lines = lines.where(F.col("epoch_seconds") <= F.unix_seconds("ingest_time") + max_ahead_seconds)
     ts = lines.select(*RECORD_KEY, F.timestamp_seconds("epoch_seconds").alias("event_time"))
     ts = ts.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(RECORD_KEY)
     start = local_time_text(F.unix_seconds("w.start"))
@@ -180,6 +181,23 @@ def message_table(target: str) -> KeyedTable:
     return KeyedTable(target, "row_key", ["message"], ORDER)
 
 
+def shared_message_table(target: str) -> SharedTable:
+    """The message table that both archive jobs feed when they run with ``shared=True``."""
+    return SharedTable(target, ("keyed_json", "shipper"), "row_key", ["message"], ["ingest_time", *ORDER])
+
+
+def message_history(spark: SparkSession, history: str) -> DataFrame:
+    """Numbered versions of every message, from the writes an archive job kept under ``history``."""
+    return ev.message_versions(spark.read.parquet(history).drop("batch"))
+
+
+def _observed(checked: DataFrame, name: str) -> DataFrame:
+    """Count each batch's records by status as they pass, for the query's progress reports."""
+    statuses = (J.OK, J.BAD_JSON, J.MISSING_FIELD, J.WRONG_TYPE, J.BAD_KEY, L.TOO_FEW_TOKENS)
+    counts = [F.count_if(F.col("status") == status).alias(status) for status in statuses]
+    return checked.observe(name, F.count(F.lit(1)).alias("records"), *counts)
+
+
 def _quarantine_writer(on_error: str, folder: str | None):
     """A function that writes a batch's rejected records aside, if the policy is to do so."""
     if on_error == "quarantine" and not folder:
@@ -195,7 +213,8 @@ def _quarantine_writer(on_error: str, folder: str | None):
     return write
 
 
-def _archive_batch(table: KeyedTable, on_error: str, quarantine: str | None, skipped: tuple[str, ...] = ()):
+def _archive_batch(table: KeyedTable, on_error: str, quarantine: str | None, skipped: tuple[str, ...] = (),
+                   history: str | None = None):
     """Records with a ``skipped`` status never stop the job, but are quarantined like others."""
     set_aside = _quarantine_writer(on_error, quarantine)
 
@@ -204,7 +223,10 @@ def _archive_batch(table: KeyedTable, on_error: str, quarantine: str | None, ski
         try:
             set_aside(batch, batch_id)
             ok = apply_policy(batch.where(~F.col("status").isin(*skipped)), on_error)
-            table.upsert(ok.select("row_key", "message", *ORDER), batch_id)
+            if history:
+                writes = ok.select("row_key", "message", *ORDER, "ingest_time")
+                writes.write.mode("overwrite").parquet(f"{history.rstrip('/')}/batch={int(batch_id)}")
+            table.upsert(ok, batch_id)
         finally:
             batch.unpersist()
 
@@ -213,7 +235,7 @@ def _archive_batch(table: KeyedTable, on_error: str, quarantine: str | None, ski
 
 def archive_keyed_json_stream(
     spark: SparkSession, source: str, target: str, checkpoint: str,
-    on_error: str = "fail", quarantine: str | None = None,
+    on_error: str = "fail", quarantine: str | None = None, shared: bool = False, history: str | None = None,
     trigger: str = "1 second", available_now: bool = False,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
@@ -221,28 +243,38 @@ def archive_keyed_json_stream(
 
     ``on_error``: ``fail`` (default) stops at the first bad envelope,
     ``drop`` skips it, ``quarantine`` writes it to ``quarantine``.
+    ``shared``: ``target`` is also fed by the shipper archive; read it with
+    ``shared_message_table``.  ``history``: a folder that keeps every accepted
+    write, for ``message_history``.  Each batch's progress report counts its
+    records by status under ``keyed_json``.
     """
     use_rocksdb_state(spark)
     raw = _records(spark, source, "keyed_records", max_files_per_trigger)
     recs = unique_records(raw, ["ingest_time", "msg_key", "value"])
-    checked = env.with_keyed_status(recs)
-    fn = _archive_batch(message_table(target), on_error, quarantine)
+    checked = _observed(env.with_keyed_status(recs), "keyed_json")
+    table = shared_message_table(target).parts["keyed_json"] if shared else message_table(target)
+    fn = _archive_batch(table, on_error, quarantine, history=history)
     return _start(checked, fn, checkpoint, trigger, available_now, output_mode="append")
 
 
 def archive_shipper_logs_stream(
     spark: SparkSession, source: str, target: str, checkpoint: str,
-    on_error: str = "fail", quarantine: str | None = None,
+    on_error: str = "fail", quarantine: str | None = None, shared: bool = False, history: str | None = None,
     trigger: str = "1 second", available_now: bool = False,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Upsert the latest message per derived key from the shipper stream.
-    Short messages are always skipped; ``on_error`` covers bad envelopes."""
+
+    Short messages are always skipped; ``on_error`` covers bad envelopes.
+    ``shared`` and ``history`` are as in ``archive_keyed_json_stream``; the
+    progress reports count records under ``shipper``.
+    """
     use_rocksdb_state(spark)
     raw = _records(spark, source, "shipper_records", max_files_per_trigger)
     recs = unique_records(raw, ["ingest_time", "msg_key", "value"])
-    checked = env.with_shipper_status(recs)
-    fn = _archive_batch(message_table(target), on_error, quarantine, skipped=(L.TOO_FEW_TOKENS,))
+    checked = _observed(env.with_shipper_status(recs), "shipper")
+    table = shared_message_table(target).parts["shipper"] if shared else message_table(target)
+    fn = _archive_batch(table, on_error, quarantine, (L.TOO_FEW_TOKENS,), history)
     return _start(checked, fn, checkpoint, trigger, available_now, output_mode="append")
 
 
@@ -250,7 +282,8 @@ def archive_shipper_logs_stream(
 
 def ingest_dns_events_stream(
     spark: SparkSession, source: str, target: str, checkpoint: str,
-    on_error: str = "fail", on_write_error: str = "fail", index_client=None, quarantine: str | None = None,
+    on_error: str = "fail", on_write_error: str = "fail", index_client=None, counter_client=None,
+    quarantine: str | None = None,
     trigger: str = "1 second", tz: str = "UTC", available_now: bool = False,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
@@ -259,7 +292,7 @@ def ingest_dns_events_stream(
     use_rocksdb_state(spark)
     raw = _records(spark, source, "wrapped_records", max_files_per_trigger)
     recs = unique_records(raw, ["ingest_time", "msg_key", "value"])
-    outputs = IngestOutputs(target, index_client=index_client)
+    outputs = IngestOutputs(target, index_client, counter_client)
     set_aside = _quarantine_writer(on_error, quarantine)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -269,6 +302,31 @@ def ingest_dns_events_stream(
     return _start(recs, write, checkpoint, trigger, available_now, output_mode="append")
 
 
+def ingest_resolver_lines_stream(
+    spark: SparkSession, source: str, target: str, checkpoint: str,
+    on_write_error: str = "fail", index_client=None, counter_client=None, quarantine: str | None = None,
+    trigger: str = "1 second", tz: str = "UTC", available_now: bool = False,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Events, four-field documents and counters from bare resolver lines.
+
+    Lines that are no accepted queries are skipped, and written to
+    ``quarantine`` if it is given.  ``dnsflow.plans.ingest.line_outputs``
+    reads the tables back.
+    """
+    use_rocksdb_state(spark)
+    raw = _records(spark, source, "resolver_lines", max_files_per_trigger)
+    recs = unique_records(raw, ["ingest_time", "value"])
+    outputs = line_outputs(target, index_client, counter_client)
+    set_aside = _quarantine_writer("quarantine" if quarantine else "drop", quarantine)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        set_aside(line_ops.with_line_status(batch), batch_id)
+        outputs.write(ev.accepted_bare_lines(batch, tz=tz), batch_id, on_write_error)
+
+    return _start(recs, write, checkpoint, trigger, available_now, output_mode="append")
+
+
 # ------------------------------------------------------------------ preview
 
 def preview_rows(records: DataFrame, topic: str) -> DataFrame:

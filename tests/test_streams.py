@@ -10,11 +10,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from dnsflow.plans.ingest import IngestOutputs
+from dnsflow.plans.ingest import IngestOutputs, line_outputs
 from dnsflow.sinks.tables import KeyedTable
 from dnsflow.sources import kafka_records, read_log_stream
 from dnsflow.streaming import jobs
@@ -181,3 +182,95 @@ def test_stream_jobs_take_a_dataframe_source(spark, run_root):
     _run(lambda: jobs.count_dns_queries_stream(spark, stream, out, ck, available_now=True))
     got = {r.counter_key: r.n for r in jobs.counter_table(out).read(spark).collect()}
     assert got == {"dns:2018-11-07": 1, "dns:2018-11-08": 1, "dns:total": 2}
+
+
+def test_two_archives_share_one_table(spark, run_root):
+    out = os.path.join(run_root, "out")
+    key = "2018-11-09T00:00:00.000Z_192.0.2.10_www.example.com._IPV4"
+    # Made-up writes of one row key: the shipper's came first, though it is read last.
+    shipped = ('{"@timestamp":"2018-11-09T00:00:00.000Z","msgType":"dns","syslog_hostname":"h",'
+               '"message":"Nov  9 00:00:00 h resolver[1]: info: 192.0.2.10 www.example.com. A IN"}')
+    keyed = [(0, 0, AT + dt.timedelta(hours=1), None, '{"rowKey":"%s","message":"later"}' % key)]
+    sources = {}
+    for name, rows in (("keyed", keyed), ("shipper", [(5, 9, AT, None, shipped)])):
+        sources[name] = os.path.join(run_root, name)
+        spark.createDataFrame(rows, TOPIC).coalesce(1).write.parquet(sources[name])
+    assert jobs.shared_message_table(out).read(spark).isEmpty()
+    _run(lambda: jobs.archive_keyed_json_stream(
+        spark, sources["keyed"], out, os.path.join(run_root, "ck1"), shared=True, available_now=True))
+    _run(lambda: jobs.archive_shipper_logs_stream(
+        spark, sources["shipper"], out, os.path.join(run_root, "ck2"), shared=True, available_now=True))
+    parts = jobs.shared_message_table(out).parts
+    assert [part.read(spark).first().row_key for part in parts.values()] == [key, key]
+    assert [tuple(r) for r in jobs.shared_message_table(out).read(spark).collect()] == [(key, "later")]
+
+
+def test_archive_keeps_history_and_reports_rejects(spark, run_root):
+    src, out, ck, history = (os.path.join(run_root, d) for d in ("source", "out", "ck", "history"))
+    seen = []
+
+    def run():
+        query = jobs.archive_keyed_json_stream(spark, src, out, ck, on_error="drop", history=history, available_now=True)
+        query.awaitTermination(120)
+        seen.extend(p.observedMetrics["keyed_json"].asDict() for p in query.recentProgress if p.numInputRows)
+
+    _offer(spark, run_root, [(0, 0, AT, None, '{"rowKey":"k1","message":"a"}'), (0, 1, AT, None, '{"rowKey":')])
+    run()
+    _offer(spark, run_root, [(0, 2, AT, None, '{"rowKey":"k1","message":"a"}'), (0, 3, AT, None, '{"rowKey":"k1","message":"b"}')])
+    run()
+    versions = jobs.message_history(spark, history).orderBy("version").collect()
+    assert [(r.version, r.src_offset, r.message, r.is_current) for r in versions] == [(1, 0, "a", False), (2, 3, "b", True)]
+    assert [(x["records"], x["ok"], x["bad_json"]) for x in seen] == [(2, 1, 1), (2, 2, 0)]
+
+
+class CounterFiles:
+    """A stand-in for a counter store: one file per counter, named for it."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def set(self, pairs):
+        for key, n in pairs:
+            with open(os.path.join(self.folder, key), "w") as file:
+                file.write(str(n))
+
+
+def test_bare_lines_reach_events_documents_and_counter_store(spark, run_root):
+    src, out, ck, bad, store = (os.path.join(run_root, d) for d in ("source", "out", "ck", "bad", "store"))
+    os.mkdir(store)
+
+    def start():
+        return jobs.ingest_resolver_lines_stream(
+            spark, src, out, ck, counter_client=partial(CounterFiles, store), quarantine=bad, available_now=True)
+
+    _offer(spark, run_root, [(0, 0, AT, None, L1), (0, 1, AT, None, "restart")])
+    _run(start)
+    _offer(spark, run_root, [(0, 2, AT, None, L4), (0, 0, AT, None, L1)])
+    _run(start)
+    outputs = line_outputs(out)
+    assert sorted(r.millisecond for r in outputs.read_events(spark).collect()) == [1541570446, 1541635200]
+    assert outputs.read_documents(spark).columns == ["rokey", "date", "clientIp", "requestAddress"]
+    assert [(r.src_offset, r.status) for r in spark.read.parquet(bad).collect()] == [(1, "too_few_tokens")]
+    counters = {}
+    for key in os.listdir(store):
+        with open(os.path.join(store, key)) as file:
+            counters[key] = int(file.read())
+    assert counters == {"dns:2018-11-07": 1, "dns:2018-11-08": 1, "dns:total": 2}
+    assert {r.counter_key: r.n for r in outputs.read_counters(spark).collect()} == counters
+
+
+def test_line_from_the_future_does_not_close_minutes(spark, run_root):
+    src, out, ck = (os.path.join(run_root, d) for d in ("source", "out", "ck"))
+    at = dt.datetime(2018, 11, 7, 6, 1)
+    line = "[%d] resolver[812:0] info: 192.0.2.10 www.example.com. A IN"
+
+    def start():
+        return jobs.minute_counts_watermarked(spark, src, out, ck, available_now=True)
+
+    _offer(spark, run_root, [(0, 0, at, None, line % 1541570446), (0, 1, at, None, line % 4102444800)])
+    _run(start)
+    later = at + dt.timedelta(hours=1)
+    _offer(spark, run_root, [(0, 2, at, None, line % 1541570447), (0, 3, later, None, line % 1541574100)])
+    _run(start)
+    _run(start)
+    assert [(r.hour_minute, r.n) for r in spark.read.parquet(out).collect()] == [("06_00", 2)]
