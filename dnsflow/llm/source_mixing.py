@@ -38,17 +38,26 @@ def rake(cells: dict[tuple[str, ...], int], targets: list[dict[str, float]], kee
     """The chance to take a document of each cell, given the cells' tokens.
 
     ``targets`` has the shares of each dimension's groups; what is left of 1 is
-    for ``OTHER``.  In all, a share ``keep`` of the tokens is taken.
+    for ``OTHER``.  Where nothing is left, ``OTHER`` keeps its own share of the
+    tokens and the targets divide the rest, so that no document is shut out for
+    a value that nobody listed.  In all, a share ``keep`` of the tokens is taken.
     """
     chances = dict.fromkeys(cells, keep)
-    wanted_total = keep * sum(cells.values())
+    total = sum(cells.values())
+    wanted_total = keep * total
     for _ in range(rounds):
         furthest = 0.0
         for dimension, shares in enumerate(targets):
             held: dict[str, float] = {}
             for cell, tokens in cells.items():
                 held[cell[dimension]] = held.get(cell[dimension], 0.0) + tokens * chances[cell]
-            goals = {group: shares.get(group, max(0.0, 1 - sum(shares.values())) if group == OTHER else 0.0) for group in held}
+            goals = {group: shares.get(group, 0.0) for group in held}
+            if OTHER in held and OTHER not in shares:
+                goals[OTHER] = 1 - sum(shares.values())
+                if goals[OTHER] < 1e-9:
+                    own = sum(tokens for cell, tokens in cells.items() if cell[dimension] == OTHER)
+                    listed = sum(goals[group] for group in held if group != OTHER)
+                    goals[OTHER] = listed * own / (total - own) if listed and total > own else 1.0
             scale = sum(goals.values()) or 1.0  # groups without documents leave their share to the others
             for cell in cells:
                 group = cell[dimension]

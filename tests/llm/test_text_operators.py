@@ -249,6 +249,15 @@ def test_raking_meets_its_targets(spark):
     assert abs(share["en"] / sum(share.values()) - 0.5) < 0.05
 
 
+def test_values_without_a_target_stay_in_the_mixture(spark):
+    languages = ["en", "de", None, "nl"]
+    rows = [(k, "a b", languages[k % 4], "s") for k in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    targets = {"lang": {"en": 0.7, "de": 0.3}}
+    kept = {r.lang: r["count"] for r in mixing.with_mixture(docs, {"none": ["zzz"]}, targets, 0.5).groupBy("lang").count().collect()}
+    assert all(abs(kept[x] - n) < 80 for x, n in {"en": 700, "de": 300, None: 500, "nl": 500}.items())
+
+
 def test_personal_data_in_a_text_with_many_spans(spark):
     # Addresses made up for the test; more of them than one block of spans holds.
     mails = [f"user{k}@mail{k % 7}.org" for k in range(1000)]
