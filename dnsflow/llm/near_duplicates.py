@@ -76,9 +76,18 @@ def _minima(values: np.ndarray, first: np.ndarray, n_hashes: int) -> np.ndarray:
 
 
 def _packed(minima: np.ndarray) -> pa.Array:
-    """The low bits of each text's minima, side by side in longs."""
-    lanes = (minima & np.uint32((1 << BITS) - 1)).astype(np.uint64).reshape(len(minima), -1, 64 // BITS)
-    return _fixed_lists(np.bitwise_or.reduce(lanes << np.arange(0, 64, BITS, dtype=np.uint64), axis=2))
+    """Low bits of each text's scrambled minima, side by side in longs.
+
+    The low bits of a raw minimum depend on the low bits of its shingle alone, so
+    two shingles would agree in them under all hashes or under none.
+    """
+    lanes = 64 // BITS
+    places = np.arange(0, 64, BITS, dtype=np.uint64)
+    packed = np.empty((len(minima), minima.shape[1] // lanes), np.uint64)
+    for k in range(packed.shape[1]):
+        low = ta.mix(minima[:, k * lanes : (k + 1) * lanes].astype(np.uint64)) & np.uint64((1 << BITS) - 1)
+        packed[:, k] = np.bitwise_or.reduce(low << places, axis=1)
+    return _fixed_lists(packed)
 
 
 def _fine_signature(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -77,6 +77,19 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert sorted(r.doc_id for r in left.collect() if r.doc_id is not None) == sorted({find(k) for k in sets})
 
 
+def test_short_near_duplicates_link_beside_many_neighbours(spark):
+    # Each opening of seven words has many other texts with smaller ids, which stand for
+    # the shared buckets; the last two texts have three of four shingles in common.
+    rows = []
+    for group in range(40):
+        opening = [f"g{group}w{k}" for k in range(7)]
+        rows += [(group * 1000 + k, " ".join([*opening, f"x{k}", f"y{k}"])) for k in range(60)]
+        rows += [(group * 1000 + 900, " ".join(opening)), (group * 1000 + 901, " ".join([*opening, "end"]))]
+    groups = {r.doc_id: r.component_id for r in near_duplicate_groups(table(spark, rows)).collect()}
+    pairs = [(groups[group * 1000 + 900], groups[group * 1000 + 901]) for group in range(40)]
+    assert [a == b for a, b in pairs] == [True] * 40
+
+
 def test_token_counts_equal_the_library(spark):
     sentencepiece = pytest.importorskip("sentencepiece")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
