@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dnsflow.llm import text_arrays as ta
+from dnsflow.llm.tables import saved
 
 WINDOW_WORDS = 10
 MAX_COVERAGE = 0.5
@@ -143,17 +145,63 @@ class PassageAutomaton:
             yield text, spans, names
 
 
-def _blocks(benchmark: DataFrame, window: int, block_chars: int) -> Iterator[PassageAutomaton]:
-    """Automata over the items, each of about ``block_chars`` characters, so that
-    neither the driver nor a task ever holds a large benchmark at once."""
+def _number_of_blocks(benchmark: DataFrame, block_chars: int) -> int:
+    return (benchmark.agg(F.sum(F.length(F.col("text").cast("string")))).first()[0] or 0) // block_chars + 1
+
+
+def _blocks(benchmark: DataFrame, window: int, n: int) -> Iterator[PassageAutomaton]:
+    """Automata over the items in ``n`` blocks, so that neither the driver nor a
+    task ever holds a large benchmark at once."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    n = chars // block_chars + 1
     for k in range(n):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(n)) == k).distinct().collect()
         yield PassageAutomaton([(r.item_id, r.text) for r in rows], window)
 
 
+def _searched(texts: DataFrame, automaton: PassageAutomaton) -> DataFrame:
+    """Per row of ``texts`` (doc_id, text): its number of words, passages and their items."""
+    spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in ta.slices(batch, "text"):
+                found = ta.words(*ta.buffers(part.column("text")), _WORD_BYTES)
+                spans, items = [[] for _ in range(part.num_rows)], [[] for _ in range(part.num_rows)]
+                for k, where, names in automaton.search(found):
+                    spans[k] = [{"start": a - found.first[k], "end": b - found.first[k]} for a, b in where]
+                    items[k] = sorted(names)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(found.counts), pa.array(spans, spans_type),
+                     pa.array(items, pa.list_(pa.string()))],
+                    ["doc_id", "n_words", "spans", "items"],
+                )
+
+    return texts.mapInArrow(
+        search, f"doc_id {dict(texts.dtypes)['doc_id']}, n_words long, spans array<struct<start: long, end: long>>, items array<string>")
+
+
+def _passages(texts: DataFrame, benchmark: DataFrame, window: int, n: int) -> DataFrame:
+    """The passages of all blocks in each of ``texts`` that has any.
+
+    Here ``doc_id`` is a digest of the text: equal texts have equal passages.
+    """
+    found = [
+        saved(_searched(texts, x).where("size(spans) > 0").groupBy("doc_id").agg(
+            *(F.first(c).alias(c) for c in ("n_words", "spans", "items"))), "block_passages")
+        for x in _blocks(benchmark, window, n)
+    ]
+    return saved(reduce(DataFrame.union, found).groupBy("doc_id").agg(
+        F.first("n_words").alias("n_words"),
+        F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+    ).withColumn("spans", F.expr("""
+        aggregate(spans, cast(array() as array<struct<start: bigint, end: bigint>>), (done, x) ->
+          if(size(done) > 0 and element_at(done, -1).end >= x.start,
+             concat(slice(done, 1, size(done) - 1), array(named_struct(
+               'start', element_at(done, -1).start, 'end', greatest(element_at(done, -1).end, x.end)))),
+             concat(done, array(x))))""")), "passages")
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
                   block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_words``, the word ``spans`` [start, end)
@@ -162,46 +210,58 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z
     lower-cased.  Null and wordless texts, of documents or items, match nothing.
     An item without an id contaminates but is not listed.  A benchmark of more
-    than ``block_chars`` characters is searched block by block; rows that repeat
-    a ``doc_id`` are then one document.  Other columns are not read.
+    than ``block_chars`` characters is searched block by block, with the same
+    result.  Other columns are not read.
     """
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-
-    def searcher(automaton: PassageAutomaton):
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part in ta.slices(batch, "text"):
-                    found = ta.words(*ta.buffers(part.column("text")), _WORD_BYTES)
-                    spans, items = [[] for _ in range(part.num_rows)], [[] for _ in range(part.num_rows)]
-                    for k, where, names in automaton.search(found):
-                        spans[k] = [{"start": a - found.first[k], "end": b - found.first[k]} for a, b in where]
-                        items[k] = sorted(names)
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column("doc_id"), pa.array(found.counts), pa.array(spans, spans_type),
-                         pa.array(items, pa.list_(pa.string()))],
-                        ["doc_id", "n_words", "spans", "items"],
-                    )
-
-        return search
-
-    schema = f"doc_id {dict(texts.dtypes)['doc_id']}, n_words long, spans array<struct<start: long, end: long>>, items array<string>"
-    parts = [texts.mapInArrow(searcher(x), schema) for x in _blocks(benchmark, window, block_chars)]
-    if len(parts) == 1:
-        return parts[0]
-    every = parts[0]
-    for part in parts[1:]:
-        every = every.union(part)
-    return every.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"),
-        F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-    ).withColumn("spans", F.expr("""
-        aggregate(spans, cast(array() as array<struct<start: bigint, end: bigint>>), (done, x) ->
-          if(size(done) > 0 and element_at(done, -1).end >= x.start,
-             concat(slice(done, 1, size(done) - 1), array(named_struct(
-               'start', element_at(done, -1).start, 'end', greatest(element_at(done, -1).end, x.end)))),
-             concat(done, array(x))))"""))
+    n = _number_of_blocks(benchmark, block_chars)
+    if n == 1:
+        return _searched(texts, next(_blocks(benchmark, window, n)))
+    digest = F.sha2("text", 256)
+    found = _passages(texts.select(digest.alias("doc_id"), "text"), benchmark, window, n)
+    counted = _searched(texts.select(F.struct("doc_id", digest.alias("digest")).alias("doc_id"), "text"), PassageAutomaton([], window))
+    return counted.select("doc_id.*", "n_words", F.col("spans").alias("none"), F.col("items").alias("no_items")).join(
+        found.select(F.col("doc_id").alias("digest"), "spans", "items"), "digest", "left").select(
+        "doc_id", "n_words", F.coalesce("spans", "none").alias("spans"), F.coalesce("items", "no_items").alias("items"))
+
+
+def _cut(data: np.ndarray, start: int, end: int, found: ta.Words, spans: list[tuple[int, int]]) -> str:
+    """The text in ``data[start:end]`` without the words of ``spans``."""
+    cuts = [start, *(x for a, b in spans for x in (found.starts[a], found.ends[b - 1])), end]
+    return b"".join(data[a:b].tobytes() for a, b in zip(cuts[::2], cuts[1::2], strict=True)).decode()
+
+
+def _without_passages_of_blocks(docs: DataFrame, benchmark: DataFrame, window: int, max_coverage: float, n: int) -> DataFrame:
+    """Cut the passages of all blocks at once, until no block finds one."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in ta.slices(batch, "text"):
+                data, bounds = ta.buffers(part.column("text"))
+                found = ta.words(data, bounds, _WORD_BYTES)
+                texts = []
+                for k, (spans, size) in enumerate(zip(part.column("spans").to_pylist(), part.column("size").to_pylist(), strict=True)):
+                    where = [(x["start"] + found.first[k], x["end"] + found.first[k]) for x in spans]
+                    covered = sum(b - a for a, b in where)
+                    texts.append(None if covered > max_coverage * size else _cut(data, bounds[k], bounds[k + 1], found, where))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(texts, pa.string()), part.column("size")], ["doc_id", "text", "size"])
+
+    text = F.col("text").cast("string")
+    todo = docs.select(F.sha2(text, 256).alias("doc_id"), text.alias("text"), F.lit(None).cast("long").alias("size"))
+    rounds = []
+    while not (found := _passages(todo.select("doc_id", "text"), benchmark, window, n)).isEmpty():
+        rows = todo.join(found, "doc_id").select("doc_id", "text", "spans", F.coalesce("size", "n_words").alias("size"))
+        changed = saved(rows.dropDuplicates(["doc_id"]).mapInArrow(cut, "doc_id string, text string, size long"), "cut_texts")
+        rounds.append(changed.withColumn("round", F.lit(len(rounds))))
+        todo = changed.where("text is not null")
+    if not rounds:
+        return docs
+    last = reduce(DataFrame.union, rounds).groupBy("doc_id").agg(F.max_by(F.struct("text"), "round").alias("last"))
+    joined = docs.select(F.struct("*").alias("row"), F.sha2(text, 256).alias("doc_id")).join(last, "doc_id", "left")
+    columns = {x: F.col("row").getField(x) for x in docs.columns}
+    columns["text"] = F.when(F.col("last").isNull(), columns["text"]).otherwise(F.col("last.text").cast(docs.schema["text"].dataType))
+    return joined.where("last is null or last.text is not null").select(*(x.alias(name) for name, x in columns.items()))
 
 
 def without_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
@@ -231,9 +291,7 @@ def without_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int =
                         for i, spans, _ in automaton.search(found):
                             k = int(todo[i])
                             covered = sum(b - a for a, b in spans)
-                            cuts = [bounds[i], *(x for a, b in spans for x in (found.starts[a], found.ends[b - 1])), bounds[i + 1]]
-                            kept = b"".join(data[a:b].tobytes() for a, b in zip(cuts[::2], cuts[1::2], strict=True))
-                            changed[k] = None if covered > max_coverage * sizes[k] else kept.decode()
+                            changed[k] = None if covered > max_coverage * sizes[k] else _cut(data, bounds[i], bounds[i + 1], found, spans)
                             if changed[k] is not None:
                                 again.append(k)
                         todo = np.array(again, np.int64)
@@ -247,6 +305,7 @@ def without_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int =
 
         return clean
 
-    for automaton in _blocks(benchmark, window, block_chars):
-        docs = docs.mapInArrow(cleaner(automaton), docs.schema)
-    return docs
+    n = _number_of_blocks(benchmark, block_chars)
+    if n > 1:
+        return _without_passages_of_blocks(docs, benchmark, window, max_coverage, n)
+    return docs.mapInArrow(cleaner(next(_blocks(benchmark, window, n))), docs.schema)

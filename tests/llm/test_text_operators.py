@@ -135,6 +135,17 @@ def test_contamination_equals_window_search(spark, block_chars):
     assert contamination(clean, benchmark).where("size(spans) > 0").isEmpty()
 
 
+def test_benchmark_blocks_do_not_change_results(spark):
+    rng = random.Random(9)
+    items = [(str(k), " ".join(rng.choices("abcdef", k=12))) for k in range(6)]
+    rows = [(k // 2 if k % 5 else None, " ".join(rng.choices("abcdef", k=30))) for k in range(20)] + [(None, None)]
+    rows += [(100, " ".join(text for _, text in items)), (101, "x " * 50 + items[0][1][:9] + items[1][1] + items[0][1][9:])]
+    docs, benchmark = table(spark, rows), spark.createDataFrame(items, "item_id string, text string")
+    for operator in (contamination, without_benchmark_text):
+        whole, blocks = (sorted(map(repr, operator(docs, benchmark, block_chars=n).collect())) for n in (10**6, 60))
+        assert whole == blocks
+
+
 def test_toxicity_learns_graded_terms(spark):
     rng = random.Random(4)
     vocabulary = [f"word{k}" for k in range(200)]
