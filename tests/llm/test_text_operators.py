@@ -179,6 +179,37 @@ def test_scores_tell_the_target_from_the_rest(spark):
     assert max(scores[k] for k in range(100, 200, 2)) < min(scores[k] for k in range(101, 200, 2))
 
 
+def test_scores_equal_exact_counts(spark, monkeypatch):
+    monkeypatch.setattr("dnsflow.llm.domain_scores.GROUP_BYTES", 30_000, raising=False)
+    rng = random.Random(7)
+    texts = [[f"w{int(rng.paretovariate(0.4)) % 9000}" for _ in range(80)] for _ in range(400)]
+    chosen = set(range(0, 400, 3))
+    words, pairs = [Counter(), Counter()], [Counter(), Counter()]
+    for k, text in enumerate(texts):
+        for model in (0, 1) if k in chosen else (1,):
+            words[model].update(text)
+            pairs[model].update(zip(text, text[1:], strict=False))
+    size = words[0].total()
+    target = spark.createDataFrame([(k,) for k in chosen], "doc_id long")
+    rows = domain_scores(table(spark, [(k, " ".join(x)) for k, x in enumerate(texts)]), target).collect()
+    assert len(rows) == 400
+    for row in rows:
+        text, losses = texts[row.doc_id], []
+        own, own_pairs = Counter(text), Counter(zip(text, text[1:], strict=False))
+        for model, scale in ((0, 1), (1, size / words[1].total())):
+            held, loss = model or row.doc_id in chosen, 0
+            for before, word in zip([None, *text], text, strict=False):
+                chance = ((words[model][word] - own[word] * held) * scale + 1) / (size + len(words[1]) + 1)
+                if before:
+                    context = (words[model][before] - own[before] * held) * scale
+                    both = (pairs[model][before, word] - own_pairs[before, word] * held) * scale
+                    chance = (both + 2 * chance) / (context + 2)
+                loss -= math.log(chance)
+            losses.append(loss / len(text))
+        assert math.isclose(row.target_loss, losses[0], rel_tol=1e-9)
+        assert math.isclose(row.background_loss, losses[1], rel_tol=1e-9)
+
+
 def test_conversations_survive_the_round_trip(spark):
     pytest.importorskip("tiktoken")
     vocabulary = chat.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
