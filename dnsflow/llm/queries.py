@@ -12,6 +12,7 @@ from dnsflow.llm.domain_scores import domain_scores
 from dnsflow.llm.host_reputation import UrlRule, judge_urls, path_of
 from dnsflow.llm.near_duplicates import near_duplicate_groups
 from dnsflow.llm.personal_data import CHECKED, personal_spans
+from dnsflow.llm.quality_classifier import quality_scores
 from dnsflow.llm.quality_votes import quality_verdicts
 from dnsflow.llm.source_mixing import Targets, mixed_sample
 from dnsflow.llm.token_counts import token_counts
@@ -105,3 +106,11 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     counts = [_number_of(kind).alias(f"n_{kind}") for kind in CHECKED]
     return found.select("doc_id", *counts, F.sha2(_written(F.col("checked")), 256).alias("base_sha256"),
                         _written(F.col("spans")).alias("spans"))
+
+
+def learned_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Chance of every document to be good, as learned from four fifths of the documents labelled so."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    trusted = _table(spark, sf_dir, "labels").where((F.col("quality") == 1) & ~held_out)
+    found = quality_scores(_table(spark, sf_dir, "documents"), trusted)
+    return found.select("doc_id", held_out.alias("held_out"), "score", F.col("good").cast("int").alias("predicted"))
