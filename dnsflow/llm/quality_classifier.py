@@ -34,7 +34,7 @@ LIMIT = 6.0  # standard deviations that a feature can lie from its mean
 _BINS = 2_000
 _MIN_TOP = 0.05  # share of the trusted documents that the top of the scores has to hold
 
-# Characters counted together, by byte; the first match holds.  The last two are of non-ASCII characters.
+# Bytes counted together; the first match holds.  Those of the last two make up non-ASCII characters.
 KINDS = (b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" ", b"\n", b".,", b"!?", b"'\"-:;()",
          b"|", bytes(range(0x80)), bytes(range(0x80, 0xC0)), bytes(range(0xC0, 0x100)))
 _KIND_OF = np.zeros(256, np.int64)
@@ -48,7 +48,7 @@ def _kinds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     found = np.zeros((len(bounds) - 1, len(KINDS)), np.int64)
     for at in range(0, len(data), ta.WINDOW):
         part = data[at : at + ta.WINDOW]
-        text = np.searchsorted(bounds, np.arange(at, at + len(part)), "right") - 1
+        text = np.repeat(np.arange(len(found)), np.diff(np.clip(bounds, at, at + len(part))))
         low = int(text[0])
         slots = np.bincount((text - low) * len(KINDS) + _KIND_OF[part])
         rows = -(-len(slots) // len(KINDS))
