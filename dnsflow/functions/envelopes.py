@@ -21,15 +21,23 @@ OK = "ok"
 MAX_ROW_KEY_BYTES = 32767
 
 
-def parse(value: Column) -> Column:
-    """``VARIANT`` of a JSON text; null for invalid JSON or a null value.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
-    The parser stops at the end of the first JSON value.  Inside an array with
-    a closing mark, text after that value breaks the array or moves the mark.
+
+def marked(value: Column) -> Column:
+    """``VARIANT`` array of a JSON text's value and an end mark.
+
+    The parser stops at the end of the first JSON value, so a text is parsed
+    inside an array.  Text after its value breaks the array or moves the mark,
+    which is the text's own hash, so that no text can hold it.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"end"]')))
-    alone = (F.try_variant_get(pair, "$[1]", "string") == "end") & F.variant_get(pair, "$[2]", "variant").isNull()
-    return F.when(alone, F.variant_get(pair, "$[0]", "variant"))
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"'), F.sha2(value, 256), F.lit('"]')))
+
+
+def sole_value(value: Column, pair: Column) -> Column:
+    """The value of a JSON text from its ``marked`` form; null for invalid JSON or a null text."""
+    alone = F.try_variant_get(pair, "$[1]", "string") == F.sha2(value, 256)
+    return F.when(alone & F.variant_get(pair, "$[2]", "variant").isNull(), F.variant_get(pair, "$[0]", "variant"))
 
 
 def path(key: str) -> str:

@@ -20,7 +20,15 @@ SHIPPER_FIELDS = ("@timestamp", "msgType", "syslog_hostname", "message")
 
 
 def _with_json(df: DataFrame) -> DataFrame:
-    return df.withColumn("_v", J.parse(F.col("value")))
+    """Add ``_v``, the parsed ``value``.
+
+    Of a key that an object repeats, the last value holds, as for the usual JSON
+    readers; Spark's parser needs a session setting for that.  The generators
+    keep Catalyst from copying the parser into every check of a field.
+    """
+    df.sparkSession.conf.set(J.REPEATED_KEYS, "true")
+    pair = df.select("*", F.explode(F.array(J.marked(F.col("value")))).alias("_pair"))
+    return pair.select(*df.columns, F.explode(F.array(J.sole_value(F.col("value"), F.col("_pair")))).alias("_v"))
 
 
 # ---------------------------------------------------------------- keyed JSON

@@ -120,7 +120,14 @@ def message_versions(writes: DataFrame, bucket: int = OFFSET_BUCKET) -> DataFram
     )
 
 
-def latest_documents(docs: DataFrame, order: Sequence[str] = RECORD_ORDER) -> DataFrame:
-    """One document per ``rokey`` from rows carrying ``order`` columns."""
-    values = [c for c in docs.columns if c != "rokey" and c not in order]
-    return latest_by_key(docs, "rokey", values, list(order)).select("rokey", *values)
+def overwrites(stored: DataFrame) -> DataFrame:
+    """Stored lines whose message differs from the one they replaced.
+
+    ``stored`` has one line per ``row_key`` and ``batch_id``, a second of arrivals.
+    """
+    line = [*RECORD_ORDER, "ip_version", "message"]
+    by_day = stored.withColumn("arrival_day", F.floor(F.col("batch_id") / 86_400))
+    changes = with_previous(by_day, ["row_key"], ["arrival_day"], ["batch_id"], line)
+    return changes.where("message != prev_message").select(
+        "row_key", "batch_id", *line, *(F.col(f"prev_{c}").alias(f"replaced_{c}") for c in line))
+

@@ -27,7 +27,6 @@ from dnsflow.operators import envelopes as ops
 from dnsflow.operators import events as ev
 from dnsflow.operators.aggregate import counter_rows, latest_by_key
 from dnsflow.operators.policy import apply_policy
-from dnsflow.operators.sequence import with_previous
 from dnsflow.operators.traces import path_comparison
 from dnsflow.sources import distinct_records, read_table
 
@@ -283,13 +282,8 @@ def line_search_documents(spark, source_dir):
 
 def event_table_overwrites(spark, source_dir):
     """Event rows whose stored line changed from one second of arrivals to the next."""
-    line = [*RECORD_ORDER, "ip_version", "message"]
     writes = _wrapped_events(spark, source_dir).withColumn("batch_id", F.unix_seconds("ingest_time"))
-    stored = latest_by_key(writes, ["row_key", "batch_id"], line, RECORD_ORDER)
-    stored = stored.withColumn("arrival_day", F.floor(F.col("batch_id") / 86_400))
-    changes = with_previous(stored, ["row_key"], ["arrival_day"], ["batch_id"], line)
-    return changes.where("message != prev_message").select(
-        "row_key", "batch_id", *line, *(F.col(f"prev_{c}").alias(f"replaced_{c}") for c in line))
+    return ev.overwrites(latest_by_key(writes, ["row_key", "batch_id"], [*RECORD_ORDER, "ip_version", "message"], RECORD_ORDER))
 
 
 def reconcile_ingest_paths(spark, source_dir):

@@ -8,6 +8,8 @@ factory to send them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,49 +33,18 @@ def search_document_json(spark, source_dir):
     return ev.document_json(plans.ingest_dns_documents(spark, source_dir))
 
 
-class _UnreachableIndex:
-    """A search-index client whose every call fails, as when the index is down."""
-
-    def index(self, pairs):
-        raise ConnectionError("search index unreachable")
-
-
-def guarded_fan_out(
-    spark: SparkSession,
-    source_dir: str,
-    on_write_error: str = "skip",
-    index_client=_UnreachableIndex,
-    root: str | None = None,
-) -> DataFrame:
-    """Run the full ingest over the whole table as one batch, writing events,
-    documents and counters in turn while the search index is failing.
+def guarded_fan_out(spark: SparkSession, source_dir: str, root: str | None = None, **clients) -> DataFrame:
+    """Run the full ingest over the whole table as one batch: event table, documents and counters in turn.
 
-    With ``skip`` the failed index call is recorded and the counters still
-    commit; with ``fail`` the run stops at the failed write.  Returns one row
-    per output: its status, the error if any and the rows it now holds.
+    Clients, as ``IngestOutputs`` takes them, get the rows too.  A failed send is
+    skipped and its rows stay in the outbox.  One row per output: the rows it holds
+    and those skipped.
     """
-    root = root or run_dir(spark, "guarded_fan_out")
-    outputs = IngestOutputs(root, index_client=index_client)
-    lines = distinct_records(
-        ev.accepted_wrapped_lines(read_table(spark, source_dir, "wrapped_records"))
-    )
-    results = outputs.write(lines, 0, on_write_error)
-    held = {
-        "events": outputs.read_events(spark),
-        "documents": outputs.read_documents(spark),
-        "counters": outputs.read_counters(spark),
-    }
-    status = {name: (st, err) for name, st, err in results}
-    frames = []
-    for name, table in held.items():
-        st, err = status.get(name, ("not_run", None))
-        frames.append(
-            table.agg(F.count(F.lit(1)).alias("n_rows")).select(
-                F.lit(name).alias("output"), F.lit(st).alias("status"),
-                F.lit(err).cast("string").alias("error"), "n_rows",
-            )
-        )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    outputs = IngestOutputs(root or run_dir(spark, "guarded_fan_out"), **clients)
+    lines = distinct_records(ev.accepted_wrapped_lines(read_table(spark, source_dir, "wrapped_records")))
+    skipped = outputs.write(lines, 0, "skip")
+    skipped["events"] = skipped.pop("cells", 0)
+    held = {"events": outputs.read_events(spark), "documents": outputs.read_documents(spark), "counters": outputs.read_counters(spark)}
+    rows = [table.agg(F.count(F.lit(1)).alias("n_rows")).select(
+        F.lit(name).alias("output"), "n_rows", F.lit(skipped.get(name, 0)).cast("long").alias("n_skipped")) for name, table in held.items()]
+    return reduce(DataFrame.unionByName, rows)

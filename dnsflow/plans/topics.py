@@ -123,6 +123,16 @@ def reject_counts(spark, source_dir):
     return recs.groupBy("topic", "status").agg(F.count(F.lit(1)).alias("n"))
 
 
+def ingest_batch_report(spark, source_dir):
+    """Records per second of arrivals (``batch_id``), topic and status.
+
+    The ingest streams keep the same counts as they run.
+    """
+    arrivals = _text_topics(spark, source_dir, ["src_partition", "src_offset", F.unix_seconds("ingest_time").alias("batch_id")])
+    recs = record_statuses(spark, source_dir).distinct().join(arrivals.distinct(), ["topic", "src_partition", "src_offset"])
+    return recs.groupBy("batch_id", "topic", "status").agg(F.count(F.lit(1)).alias("n"))
+
+
 def topic_offset_coverage(spark, source_dir):
     """Per topic partition: offsets landed, records present and gaps."""
     rows = _union(

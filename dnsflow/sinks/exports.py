@@ -99,36 +99,42 @@ def send_partitions(
     df.foreachPartition(run)
 
 
-def export_cells(cells: DataFrame, client_factory, chunk_rows: int = 1000) -> None:
-    """Put cells (``row, family, qualifier, cell``) through a wide-column
-    store client whose ``put(rows)`` takes a list of such tuples."""
-    shaped = cells.select("row", "family", "qualifier", "cell")
-    send_partitions(
-        shaped, client_factory,
-        lambda c, rows: c.put([(r.row, r.family, r.qualifier, r.cell) for r in rows]),
-        chunk_rows,
-    )
+def put_cells(client, cells: Sequence) -> None:
+    """Put cells into a wide-column store: ``client.put`` takes a list of ``(row, family, qualifier, cell)``."""
+    client.put([(c.row, c.family, c.qualifier, c.cell) for c in cells])
+
 
+def put_documents(client, documents: Sequence) -> None:
+    """Index documents: ``client.index`` takes a list of ``(id, json_body)``."""
+    client.index([(document.rokey, document.doc) for document in documents])
 
-def export_counters(counters: DataFrame, client_factory, chunk_rows: int = 1000) -> None:
-    """Set counters through a counter store client whose ``set(pairs)`` takes
-    a list of ``(counter_key, n)``.
+
+def set_counters(client, counters: Sequence) -> None:
+    """Set counters: ``client.set`` takes a list of ``(counter_key, n)``.
 
     ``n`` is a counter's value, not an increment, so sending a batch again
     after a failure changes nothing.
     """
-    send_partitions(
-        counters.select("counter_key", "n"), client_factory,
-        lambda c, rows: c.set([(r.counter_key, r.n) for r in rows]),
-        chunk_rows,
-    )
+    client.set([(counter.counter_key, int(counter.n)) for counter in counters])
+
+
+def add_increments(client, increments: Sequence) -> None:
+    """Raise counters: ``client.add`` takes a list of ``(counter_key, delta, batch_id)``.
+
+    An increment that is sent twice must not count twice.  So the store keeps,
+    beside each counter, the last batch that raised it, and the client passes over
+    increments of that batch or an earlier one.  It does both in one transaction
+    per counter.
+    """
+    client.add([(row.counter_key, int(row.delta), int(row.batch_id)) for row in increments])
+
+
+def export_cells(cells: DataFrame, client_factory, chunk_rows: int = 1000) -> None:
+    """Put cells (``row, family, qualifier, cell``) through a wide-column
+    store client whose ``put(rows)`` takes a list of such tuples."""
+    send_partitions(cells.select("row", "family", "qualifier", "cell"), client_factory, put_cells, chunk_rows)
 
 
 def index_documents(docs_json: DataFrame, client_factory, chunk_rows: int = 1000) -> None:
-    """Bulk-index ``rokey, doc`` pairs through a document store client
-    whose ``index(pairs)`` takes a list of ``(id, json_body)``."""
-    send_partitions(
-        docs_json.select("rokey", "doc"), client_factory,
-        lambda c, rows: c.index([(r.rokey, r.doc) for r in rows]),
-        chunk_rows,
-    )
+    """Bulk-index ``rokey, doc`` pairs through a search index client (see ``put_documents``)."""
+    send_partitions(docs_json.select("rokey", "doc"), client_factory, put_documents, chunk_rows)

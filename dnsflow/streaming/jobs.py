@@ -1,19 +1,14 @@
 """Structured Streaming versions of the jobs.
 
 Every job reads a topic as a stream, owns its checkpoint folder and writes
-through ``foreachBatch`` into per-batch folders keyed by batch id, so a
-batch replayed after a failure rewrites exactly what it wrote before.
-
-Record copies (a landing batch written twice) are removed with a streaming
-``dropDuplicates`` on ``(src_partition, src_offset)``.  Its state holds one
-small key per record and is checkpointed with the query, so a copy arriving
-in a later batch, or after a restart, is still recognised.  That state grows
-with the topic.  The state store is RocksDB (on local disk of each executor, snapshotted to the checkpoint),
-which holds far more keys than executor memory.  Counters are streaming
-aggregates in update mode: each batch emits the absolute value of every
-counter it changed, and the sink keeps the value of the latest batch.  No
-watermark is set on the counters: a line for an old day still raises that
-day.
+through ``foreachBatch`` into tables keyed by batch id, so a batch replayed
+after a failure replaces exactly what it wrote before.
+
+Record copies (a landing batch written twice) are told by their topic
+position: ``dnsflow.streaming.seen`` keeps the ranges of offsets that a query has
+taken in, so a copy counts once however late it comes.  Counters are sums of what
+each batch adds.  No watermark is set on them: a line for an old day still
+raises that day.
 
 Each job reads ``source``: a folder of topic files, or a streaming
 DataFrame of topic records such as ``dnsflow.sources.read_log_stream``
@@ -23,6 +18,7 @@ processes what is there in bounded batches and stops (backfills, tests).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,44 +29,51 @@ from dnsflow.operators import envelopes as env
 from dnsflow.operators import events as ev
 from dnsflow.operators import lines as line_ops
 from dnsflow.functions.timefmt import day_of, local_time_text, minute_label
-from dnsflow.operators.aggregate import counter_rows
+from dnsflow.operators.aggregate import counter_rows, increment_rows, running_sum
 from dnsflow.operators.policy import apply_policy
 from dnsflow.plans.ingest import IngestOutputs, line_outputs
-from dnsflow.sinks.tables import KeyedTable, SharedTable
+from dnsflow.sinks import exports
+from dnsflow.sinks.tables import KeyedTable, SharedTable, SummedTable
 from dnsflow.sources import RECORD_KEY, read_stream
+from dnsflow.streaming.seen import SeenRecords
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 ORDER = ["src_partition", "src_offset"]
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB unless the session chose a provider.
+def _start(records: DataFrame, write, checkpoint: str, trigger: str, available_now: bool,
+           report: tuple[str, str] | None = None) -> StreamingQuery:
+    """Run ``write(batch, batch_id)`` on every batch of ``records``, without copies of earlier ones.
 
-    The provider is recorded in a query's checkpoint on its first run, so a
-    resumed query keeps the one it started with.
+    ``report`` is the folder of a batch report and the topic it is for; the
+    records then need ``ingest_time`` and ``status``.
     """
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB)
+    seen = SeenRecords(f"{checkpoint.rstrip('/')}/seen_offsets")
 
+    def run(batch: DataFrame, batch_id: int) -> None:
+        # Looking up offsets reads the batch twice; the source is read and parsed once.
+        records = batch.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            fresh = seen.first_arrivals(records, batch_id)
+            write(fresh, batch_id)
+            if report:
+                folder, topic = report
+                batch_report(folder).add(status_counts(fresh, topic), batch_id)
+            seen.remember(fresh, batch_id)
+        finally:
+            records.unpersist()
 
-def _start(df: DataFrame, batch_fn, checkpoint: str, trigger: str, available_now: bool,
-           output_mode: str = "update", name: str | None = None) -> StreamingQuery:
-    w = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    w = w.foreachBatch(batch_fn)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger)
-    if name:
-        w = w.queryName(name)
-    return w.start()
+    stream = records.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(run)
+    return (stream.trigger(availableNow=True) if available_now else stream.trigger(processingTime=trigger)).start()
 
 
-def unique_records(df: DataFrame, columns) -> DataFrame:
-    """One row per record: ``RECORD_KEY`` plus ``columns``.
+def batch_report(folder: str) -> SummedTable:
+    """Records per second of arrivals (``batch_id``), topic and status, as a job with ``report=folder`` keeps them."""
+    return SummedTable(folder, ["batch_id", "topic", "status"])
 
-    Copies are recognised however late they come.
-    """
-    return df.select(*RECORD_KEY, *columns).dropDuplicates(RECORD_KEY)
+
+def status_counts(records: DataFrame, topic: str) -> DataFrame:
+    second = F.unix_seconds("ingest_time").alias("batch_id")
+    return records.groupBy(second, F.lit(topic).alias("topic"), "status").agg(F.count(F.lit(1)).alias("n"))
 
 
 def _records(spark, source, topic, max_files_per_trigger):
@@ -83,27 +86,49 @@ def _records(spark, source, topic, max_files_per_trigger):
 
 # ------------------------------------------------------------------ counters
 
-def counter_table(target: str) -> KeyedTable:
-    """Daily and total counters, absolute values per batch."""
-    return KeyedTable(target, "counter_key", ["n"], value_type="BIGINT")
+def counter_table(target: str) -> SummedTable:
+    """Daily and total counters."""
+    return SummedTable(target)
+
+
+def increment_table(target: str) -> SummedTable:
+    """What each second of arrivals (``batch_id``) added to the counters."""
+    return SummedTable(target, ["batch_id", "counter_key"], "delta")
 
 
 def count_dns_queries_stream(
     spark: SparkSession, source: str, target: str, checkpoint: str,
     trigger: str = "1 second", tz: str = "UTC", available_now: bool = False,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, increments: str | None = None, increment_client=None,
+    report: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``dns:<day>`` and ``dns:total`` current from the resolver line stream."""
-    use_rocksdb_state(spark)
-    lines = line_ops.accepted_lines(_records(spark, source, "resolver_lines", max_files_per_trigger), tz=tz)
-    once = unique_records(lines, ["day"])
-    counts = counter_rows(once)
+    """Keep ``dns:<day>`` and ``dns:total`` current from the resolver line stream.
+
+    ``increments``: a folder that keeps what was added and when (``increment_table``).
+    ``increment_client``: a client factory for a counter store that adds
+    increments itself; see ``dnsflow.sinks.exports.add_increments`` for how it
+    tells a repeated batch.  ``report``: a folder for a ``batch_report``.
+    """
+    lines = line_ops.with_line_status(_records(spark, source, "resolver_lines", max_files_per_trigger))
+    day = F.when(F.col("status") == L.OK, day_of(local_time_text(F.col("epoch_value"), tz)))
     table = counter_table(target)
-    return _start(counts, table.upsert, checkpoint, trigger, available_now, name=None)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        accepted = batch.where(F.col("status") == L.OK)
+        counts = counter_rows(accepted)
+        table.add(counts, batch_id)
+        if increments:
+            increment_table(increments).add(increment_rows(accepted), batch_id)
+        if increment_client is not None:
+            sent = counts.select("counter_key", F.col("n").alias("delta"), F.lit(batch_id).alias("batch_id"))
+            exports.send_partitions(sent, increment_client, exports.add_increments)
+
+    rows = lines.select(*RECORD_KEY, "ingest_time", "status", day.alias("day"))
+    return _start(rows, write, checkpoint, trigger, available_now, report and (report, "resolver_lines"))
 
 
-def minute_table(target: str) -> KeyedTable:
-    return KeyedTable(target, ["day", "hour_minute"], ["n"], value_type="BIGINT")
+def minute_table(target: str) -> SummedTable:
+    return SummedTable(target, ["day", "hour_minute"])
 
 
 def minute_counts_stream(
@@ -112,11 +137,13 @@ def minute_counts_stream(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Per-minute counts, updating old minutes when late lines arrive."""
-    use_rocksdb_state(spark)
     lines = line_ops.accepted_lines(_records(spark, source, "resolver_lines", max_files_per_trigger))
-    once = unique_records(lines, ["day", "hour_minute"])
-    counts = once.groupBy("day", "hour_minute").agg(F.count(F.lit(1)).alias("n"))
-    return _start(counts, minute_table(target).upsert, checkpoint, trigger, available_now)
+    table = minute_table(target)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.add(batch.groupBy("day", "hour_minute").agg(F.count(F.lit(1)).alias("n")), batch_id)
+
+    return _start(lines.select(*RECORD_KEY, "day", "hour_minute"), write, checkpoint, trigger, available_now)
 
 
 def minute_counts_watermarked(
@@ -155,8 +182,8 @@ def minute_counts_watermarked(
     return w.start()
 
 
-def running_sum_table(target: str) -> KeyedTable:
-    return KeyedTable(target, "counter_key", ["total"], value_type="BIGINT")
+def running_sum_table(target: str) -> SummedTable:
+    return SummedTable(target, value="total")
 
 
 def running_sum_stream(
@@ -164,15 +191,11 @@ def running_sum_stream(
     trigger: str = "1 second", available_now: bool = False,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Running 64-bit total per counter key; keys never expire, and after
-    each batch the keys it touched are written with their new totals."""
-    use_rocksdb_state(spark)
-    inc = _records(spark, source, "counter_increments", max_files_per_trigger)
-    once = unique_records(inc, ["counter_key", "amount"])
-    totals = once.groupBy("counter_key").agg(
-        F.sum(F.coalesce(F.col("amount").cast("bigint"), F.lit(0).cast("bigint"))).alias("total")
-    )
-    return _start(totals, running_sum_table(target).upsert, checkpoint, trigger, available_now)
+    """Running 64-bit total per counter key; keys never expire."""
+    increments = _records(spark, source, "counter_increments", max_files_per_trigger)
+    table = running_sum_table(target)
+    return _start(increments.select(*RECORD_KEY, "counter_key", "amount"),
+                  lambda batch, batch_id: table.add(running_sum(batch), batch_id), checkpoint, trigger, available_now)
 
 
 # -------------------------------------------------------------- message tables
@@ -192,7 +215,7 @@ def message_history(spark: SparkSession, history: str) -> DataFrame:
 
 
 def _observed(checked: DataFrame, name: str) -> DataFrame:
-    """Count each batch's records by status as they pass, for the query's progress reports."""
+    """Count each batch's records by status as they pass, copies included, for the query's progress reports."""
     statuses = (J.OK, J.BAD_JSON, J.MISSING_FIELD, J.WRONG_TYPE, J.BAD_KEY, L.TOO_FEW_TOKENS)
     counts = [F.count_if(F.col("status") == status).alias(status) for status in statuses]
     return checked.observe(name, F.count(F.lit(1)).alias("records"), *counts)
@@ -219,16 +242,12 @@ def _archive_batch(table: KeyedTable, on_error: str, quarantine: str | None, ski
     set_aside = _quarantine_writer(on_error, quarantine)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            set_aside(batch, batch_id)
-            ok = apply_policy(batch.where(~F.col("status").isin(*skipped)), on_error)
-            if history:
-                writes = ok.select("row_key", "message", *ORDER, "ingest_time")
-                writes.write.mode("overwrite").parquet(f"{history.rstrip('/')}/batch={int(batch_id)}")
-            table.upsert(ok, batch_id)
-        finally:
-            batch.unpersist()
+        set_aside(batch, batch_id)
+        ok = apply_policy(batch.where(~F.col("status").isin(*skipped)), on_error)
+        if history:
+            writes = ok.select("row_key", "message", *ORDER, "ingest_time")
+            writes.write.mode("overwrite").parquet(f"{history.rstrip('/')}/batch={int(batch_id)}")
+        table.upsert(ok, batch_id)
 
     return write
 
@@ -236,7 +255,7 @@ def _archive_batch(table: KeyedTable, on_error: str, quarantine: str | None, ski
 def archive_keyed_json_stream(
     spark: SparkSession, source: str, target: str, checkpoint: str,
     on_error: str = "fail", quarantine: str | None = None, shared: bool = False, history: str | None = None,
-    trigger: str = "1 second", available_now: bool = False,
+    report: str | None = None, trigger: str = "1 second", available_now: bool = False,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Upsert the latest message per row key from the keyed JSON stream.
@@ -245,86 +264,86 @@ def archive_keyed_json_stream(
     ``drop`` skips it, ``quarantine`` writes it to ``quarantine``.
     ``shared``: ``target`` is also fed by the shipper archive; read it with
     ``shared_message_table``.  ``history``: a folder that keeps every accepted
-    write, for ``message_history``.  Each batch's progress report counts its
-    records by status under ``keyed_json``.
+    write, for ``message_history``.  ``report``: a folder for a ``batch_report``.
+    Each batch's progress report also counts its rows by status under ``keyed_json``.
     """
-    use_rocksdb_state(spark)
     raw = _records(spark, source, "keyed_records", max_files_per_trigger)
-    recs = unique_records(raw, ["ingest_time", "msg_key", "value"])
-    checked = _observed(env.with_keyed_status(recs), "keyed_json")
+    checked = _observed(env.with_keyed_status(raw), "keyed_json")
     table = shared_message_table(target).parts["keyed_json"] if shared else message_table(target)
     fn = _archive_batch(table, on_error, quarantine, history=history)
-    return _start(checked, fn, checkpoint, trigger, available_now, output_mode="append")
+    return _start(checked, fn, checkpoint, trigger, available_now, report and (report, "keyed_records"))
 
 
 def archive_shipper_logs_stream(
     spark: SparkSession, source: str, target: str, checkpoint: str,
     on_error: str = "fail", quarantine: str | None = None, shared: bool = False, history: str | None = None,
-    trigger: str = "1 second", available_now: bool = False,
+    report: str | None = None, trigger: str = "1 second", available_now: bool = False,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Upsert the latest message per derived key from the shipper stream.
 
     Short messages are always skipped; ``on_error`` covers bad envelopes.
-    ``shared`` and ``history`` are as in ``archive_keyed_json_stream``; the
-    progress reports count records under ``shipper``.
+    ``shared``, ``history`` and ``report`` are as in ``archive_keyed_json_stream``;
+    the progress reports count rows under ``shipper``.
     """
-    use_rocksdb_state(spark)
     raw = _records(spark, source, "shipper_records", max_files_per_trigger)
-    recs = unique_records(raw, ["ingest_time", "msg_key", "value"])
-    checked = _observed(env.with_shipper_status(recs), "shipper")
+    checked = _observed(env.with_shipper_status(raw), "shipper")
     table = shared_message_table(target).parts["shipper"] if shared else message_table(target)
     fn = _archive_batch(table, on_error, quarantine, (L.TOO_FEW_TOKENS,), history)
-    return _start(checked, fn, checkpoint, trigger, available_now, output_mode="append")
+    return _start(checked, fn, checkpoint, trigger, available_now, report and (report, "shipper_records"))
 
 
 # ------------------------------------------------------------------ full ingest
 
 def ingest_dns_events_stream(
     spark: SparkSession, source: str, target: str, checkpoint: str,
-    on_error: str = "fail", on_write_error: str = "fail", index_client=None, counter_client=None,
-    quarantine: str | None = None,
+    on_error: str = "fail", on_write_error: str = "fail", index_client=None, counter_client=None, cell_client=None,
+    quarantine: str | None = None, keep_overwrites: bool = False, report: str | None = None,
     trigger: str = "1 second", tz: str = "UTC", available_now: bool = False,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """The full ingest: per batch, events, then documents, then counters
-    (see ``dnsflow.plans.ingest.IngestOutputs`` for reading them back)."""
-    use_rocksdb_state(spark)
+    """The full ingest: per batch, events, then documents, then counters.
+
+    ``dnsflow.plans.ingest.IngestOutputs`` reads them back and sends again what a
+    client refused.  With ``keep_overwrites`` it also tells which event rows changed.
+    ``report``: a folder for a ``batch_report``.
+    """
     raw = _records(spark, source, "wrapped_records", max_files_per_trigger)
-    recs = unique_records(raw, ["ingest_time", "msg_key", "value"])
-    outputs = IngestOutputs(target, index_client, counter_client)
+    outputs = IngestOutputs(target, index_client, counter_client, cell_client=cell_client)
     set_aside = _quarantine_writer(on_error, quarantine)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        set_aside(env.with_wrapped_status(batch), batch_id)
-        outputs.write(ev.accepted_wrapped_lines(batch, on_error=on_error, tz=tz), batch_id, on_write_error)
+        set_aside(batch, batch_id)
+        records = batch.drop("status")
+        outputs.write(ev.accepted_wrapped_lines(records, on_error=on_error, tz=tz), batch_id, on_write_error, keep_overwrites)
 
-    return _start(recs, write, checkpoint, trigger, available_now, output_mode="append")
+    checked = env.with_wrapped_status(raw).select(*raw.columns, "status")
+    return _start(checked, write, checkpoint, trigger, available_now, report and (report, "wrapped_records"))
 
 
 def ingest_resolver_lines_stream(
     spark: SparkSession, source: str, target: str, checkpoint: str,
     on_write_error: str = "fail", index_client=None, counter_client=None, quarantine: str | None = None,
-    trigger: str = "1 second", tz: str = "UTC", available_now: bool = False,
+    report: str | None = None, trigger: str = "1 second", tz: str = "UTC", available_now: bool = False,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Events, four-field documents and counters from bare resolver lines.
 
     Lines that are no accepted queries are skipped, and written to
     ``quarantine`` if it is given.  ``dnsflow.plans.ingest.line_outputs``
-    reads the tables back.
+    reads the tables back.  ``report``: a folder for a ``batch_report``.
     """
-    use_rocksdb_state(spark)
-    raw = _records(spark, source, "resolver_lines", max_files_per_trigger)
-    recs = unique_records(raw, ["ingest_time", "value"])
+    raw = _records(spark, source, "resolver_lines", max_files_per_trigger).select(*RECORD_KEY, "ingest_time", "value")
     outputs = line_outputs(target, index_client, counter_client)
     set_aside = _quarantine_writer("quarantine" if quarantine else "drop", quarantine)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        set_aside(line_ops.with_line_status(batch), batch_id)
-        outputs.write(ev.accepted_bare_lines(batch, tz=tz), batch_id, on_write_error)
+        set_aside(batch, batch_id)
+        accepted = batch.where(F.col("status") == L.OK).drop("status")
+        outputs.write(ev.accepted_bare_lines(accepted, tz=tz), batch_id, on_write_error)
 
-    return _start(recs, write, checkpoint, trigger, available_now, output_mode="append")
+    checked = line_ops.with_line_status(raw).select(*raw.columns, "status")
+    return _start(checked, write, checkpoint, trigger, available_now, report and (report, "resolver_lines"))
 
 
 # ------------------------------------------------------------------ preview

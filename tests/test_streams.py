@@ -9,16 +9,19 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import tempfile
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from dnsflow.operators.events import accepted_wrapped_lines
 from dnsflow.plans.ingest import IngestOutputs, line_outputs
+from dnsflow.sinks import tables
 from dnsflow.sinks.tables import KeyedTable
 from dnsflow.sources import kafka_records, read_log_stream
-from dnsflow.streaming import jobs
+from dnsflow.streaming import jobs, seen
 
 TOPIC = "src_partition INT, src_offset BIGINT, ingest_time TIMESTAMP, msg_key STRING, value STRING"
 COUNTER = "src_partition INT, src_offset BIGINT, ingest_time TIMESTAMP, counter_key STRING, amount INT"
@@ -274,3 +277,148 @@ def test_line_from_the_future_does_not_close_minutes(spark, run_root):
     _run(start)
     _run(start)
     assert [(r.hour_minute, r.n) for r in spark.read.parquet(out).collect()] == [("06_00", 2)]
+
+
+def test_offsets_are_kept_as_ranges(spark, run_root, monkeypatch):
+    monkeypatch.setattr(seen, "STRETCH_BITS", 3)
+    rng = random.Random(4)
+    known, memory = set(), seen.SeenRecords(os.path.join(run_root, "seen"))
+    offsets = [*range(100), *range(103, 140), *range(300, 303)]
+    for batch_id in range(6):
+        # Mostly new offsets in order, and some that came before.
+        new = {(p, offset) for p in (0, 7) for offset in offsets[batch_id * 25 : batch_id * 25 + 25]}
+        rows = sorted(new | set(rng.sample(sorted(known), min(5, len(known)))))
+        batch = spark.createDataFrame([(*row, "x") for row in rows], "src_partition INT, src_offset BIGINT, value STRING")
+        for _ in range(2):  # the second time as after a failure
+            fresh = memory.first_arrivals(batch, batch_id)
+            assert {(r.src_partition, r.src_offset) for r in fresh.collect()} == new - known
+            memory.remember(fresh, batch_id)
+        known |= new
+    ranges = memory.before(batch, 6).collect()
+    assert sorted(map(tuple, ranges)) == [(p, *x) for p in (0, 7) for x in ((0, 99), (103, 139), (300, 302))]
+
+
+@pytest.mark.parametrize("table_kind", ["keyed", "summed"])
+def test_folds_keep_the_table_and_its_size(spark, run_root, monkeypatch, table_kind):
+    monkeypatch.setattr(tables, "FOLD_EVERY", 3)
+    path, schema = os.path.join(run_root, "t"), "row_key STRING, n BIGINT, src_offset BIGINT"
+    table = KeyedTable(path, "row_key", ["n"], ["src_offset"]) if table_kind == "keyed" else tables.SummedTable(path, "row_key")
+    write = table.upsert if table_kind == "keyed" else table.add
+    want = {}
+    for batch_id in range(14):  # the seventh is empty
+        rows = {"always": batch_id, f"k{batch_id % 5}": 10 * batch_id} if batch_id != 6 else {}
+        batch = spark.createDataFrame([(k, n, batch_id) for k, n in rows.items()], schema)
+        write(batch, batch_id)
+        for key, n in rows.items():
+            want[key] = n if table_kind == "keyed" else want.get(key, 0) + n
+        if batch_id % 4 == 3:
+            write(batch, batch_id)  # as after a failure
+            write(spark.createDataFrame([("always", -1, -1)], schema), 0)  # that batch was folded before
+        assert {r.row_key: r.n for r in table.read(spark).collect()} == want
+    # Two folds and two periods of writes, however many batches there were.
+    assert len([d for d in os.listdir(path) if d.startswith("part=")]) == 2 + 2 * 3
+
+
+class Index:
+    """A stand-in for a store with one file per row, which refuses all rows while a file ``<folder>.down`` exists."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def _keep(self, pairs):
+        if os.path.exists(self.folder + ".down"):
+            raise ConnectionError("made up for the test")
+        for key, value in pairs:
+            with open(os.path.join(self.folder, key.replace(":", "-")), "w") as file:
+                file.write(str(value))
+
+    def put(self, cells):
+        self._keep((f"{row.decode()} {name}", bytes(cell)) for row, _, name, cell in cells)
+
+    index = set = _keep
+
+
+@pytest.mark.parametrize("store,client", [("cells", "cell_client"), ("documents", "index_client"), ("counters", "counter_client")])
+def test_refused_rows_are_sent_again(spark, run_root, store, client):
+    folder = os.path.join(run_root, "store")
+    os.mkdir(folder)
+    outputs = IngestOutputs(os.path.join(run_root, "out"), **{client: partial(Index, folder)})
+    records = [(0, 0, AT, None, '{"message":"%s"}' % L1), (0, 1, AT, None, '{"message":"%s"}' % L4),
+               (0, 2, AT, None, '{"message":"%s"}' % L1.replace(" A ", " AAAA "))]
+    lines = [accepted_wrapped_lines(spark.createDataFrame([r], TOPIC)) for r in records]
+
+    def held():
+        return {name: open(os.path.join(folder, name)).read() for name in os.listdir(folder)}
+
+    open(folder + ".down", "w").close()
+    with pytest.raises(Exception, match="made up for the test"):
+        outputs.write(lines[0], 0)
+    assert outputs.write(lines[0], 0, "skip")[store] > 0
+    assert outputs.resend(spark, store, partial(Index, folder), "1").count() > 0  # refused again
+    assert held() == {} and not outputs.outbox.pending(spark, store).isEmpty()
+    os.unlink(folder + ".down")
+    outputs.write(lines[1], 1, "skip")
+    outputs.write(lines[2], 2, "skip")  # a newer line for the first row
+    for attempt in ("2", "2", "3"):
+        assert outputs.resend(spark, store, partial(Index, folder), attempt).isEmpty()
+    assert outputs.outbox.pending(spark, store).isEmpty()
+    # A store that was never down holds the same.
+    other = os.path.join(run_root, "other")
+    os.mkdir(other)
+    whole = IngestOutputs(os.path.join(run_root, "out2"), **{client: partial(Index, other)})
+    for batch_id, batch in enumerate(lines):
+        whole.write(batch, batch_id)
+    got, folder = held(), other
+    assert got == held() != {}
+
+
+class Ledger(Index):
+    """A counter store that adds increments and keeps each counter's last batch."""
+
+    def add(self, increments):
+        for key, delta, batch_id in increments:
+            path = os.path.join(self.folder, key.replace(":", "-"))
+            total, last = map(int, open(path).read().split()) if os.path.exists(path) else (0, -1)
+            if batch_id > last:
+                with open(path, "w") as file:
+                    file.write(f"{total + delta} {batch_id}")
+
+
+def test_increments_sent_twice_count_once(spark, run_root):
+    src, out, ck, store, kept = (os.path.join(run_root, d) for d in ("source", "out", "ck", "store", "increments"))
+    os.mkdir(store)
+
+    def start():
+        return jobs.count_dns_queries_stream(spark, src, out, ck, increments=kept, increment_client=partial(Ledger, store), available_now=True)
+
+    _offer(spark, run_root, [(0, 0, AT, None, L1), (0, 1, AT + dt.timedelta(seconds=1), None, L4)])
+    _run(start)
+    _offer(spark, run_root, [(0, 2, AT, None, L1), (0, 0, AT, None, L1)])
+    _run(start)
+    for name in ("1", ".1.crc"):
+        os.unlink(os.path.join(ck, "commits", name))  # the second batch's end was not noted, so it runs again
+    _run(start)
+    second = int(AT.replace(tzinfo=dt.timezone.utc).timestamp())
+    want = {(second, "dns:2018-11-07"): 2, (second, "dns:total"): 2, (second + 1, "dns:2018-11-08"): 1, (second + 1, "dns:total"): 1}
+    assert {(r.batch_id, r.counter_key): r.delta for r in jobs.increment_table(kept).read(spark).collect()} == want
+    totals = {name: int(open(os.path.join(store, name)).read().split()[0]) for name in os.listdir(store)}
+    assert totals == {"dns-2018-11-07": 2, "dns-2018-11-08": 1, "dns-total": 3}
+    assert {r.counter_key.replace(":", "-"): r.n for r in jobs.counter_table(out).read(spark).collect()} == totals
+
+
+def test_overwritten_event_rows(spark, run_root):
+    src, out, ck, report = (os.path.join(run_root, d) for d in ("source", "out", "ck", "report"))
+    ipv6, late = L1.replace(" A ", " AAAA "), AT + dt.timedelta(seconds=5)
+
+    def run(rows):
+        _offer(spark, run_root, [(0, offset, at, None, '{"message":"%s"}' % line) for offset, at, line in rows])
+        _run(lambda: jobs.ingest_dns_events_stream(
+            spark, src, out, ck, on_error="drop", keep_overwrites=True, report=report, available_now=True))
+
+    run([(0, AT, L1), (1, late, L1)])
+    run([(2, late, ipv6), (3, late, "restart"), (0, AT, L1)])  # the same second as before, in another batch
+    changes = IngestOutputs(out).read_overwrites(spark).collect()
+    assert [(r.src_offset, r.ip_version, r.replaced_src_offset, r.replaced_ip_version) for r in changes] == [(2, "ipv6", 0, "ipv4")]
+    counts = {(r.topic, r.status): r.n for r in jobs.batch_report(report).read(spark).groupBy("topic", "status").agg({"n": "sum"})
+              .withColumnRenamed("sum(n)", "n").collect()}
+    assert counts == {("wrapped_records", "ok"): 3, ("wrapped_records", "too_few_tokens"): 1}
