@@ -100,3 +100,30 @@ def unanswered(events: DataFrame, wait: int = 5) -> DataFrame:
     in_time = F.col("r.replied").between(F.col("q.epoch_seconds"), F.col("q.epoch_seconds") + wait)
     return queries.join(replies, [*same, in_time], "left_anti").select(
         "src_partition", "src_offset", "epoch_seconds", "client_ip", "query_name", "record_type")
+
+
+def generated_names(replies: DataFrame) -> DataFrame:
+    """Per client: the missing names it asked for, and their mean ``surprise``.
+
+    A name's surprise is that of its neighbouring letters, in bits, going by how often
+    letters follow each other in the names that exist.  Names made by a
+    program have unusual neighbours.
+    """
+    named = replies.select("client_ip", F.lower("query_name").alias("name"), "response_code")
+    known = named.where("response_code = 'NOERROR'").select("name").distinct()
+    asked = named.where("response_code = 'NXDOMAIN'").select("client_ip", "name").distinct().join(known, "name", "left_anti")
+    pair = F.explode(F.transform(F.sequence(F.lit(1), F.length("name") - 1), lambda at: F.struct(
+        F.substring("name", at, F.lit(1)).alias("a"), F.substring("name", at + 1, F.lit(1)).alias("b"))))
+    several = F.length("name") > 1
+    pairs = known.where(several).select(pair.alias("p")).groupBy("p.a", "p.b").agg(F.count("*").alias("n"))
+    letter = F.explode(F.transform(F.sequence(F.lit(1), F.length("name")), lambda at: F.substring("name", at, F.lit(1))))
+    letters = known.where("name != ''").select(letter.alias("letter")).agg(
+        (F.count_distinct("letter") + 1).alias("v")).first()["v"]
+    firsts = pairs.groupBy("a").agg(F.sum("n").alias("n_first"))
+    missing = asked.select("name").distinct()
+    scored = missing.where(several).select("name", pair.alias("p")).select("name", "p.a", "p.b")
+    scored = scored.join(pairs, ["a", "b"], "left").join(firsts, "a", "left")
+    chance = (F.coalesce("n", F.lit(0)) + 1) / (F.coalesce("n_first", F.lit(0)) + F.lit(letters))
+    surprise = scored.groupBy("name").agg(F.avg(-F.log2(chance)).alias("surprise"))
+    return asked.join(surprise, "name", "left").groupBy("client_ip").agg(
+        F.count("*").alias("n_missing"), F.avg(F.coalesce("surprise", F.lit(0.0))).alias("surprise"))

@@ -193,6 +193,27 @@ def zone_counts(events: DataFrame) -> DataFrame:
     )
 
 
+def lookalikes(lookups: DataFrame) -> DataFrame:
+    """Pairs of zones one typing error apart, where ``resembles`` has more clients than ``zone``.
+
+    The error is an inserted, missing, wrong or swapped letter.  Two such names are
+    equal once the right letter is taken from one or both, so they meet in a
+    join on the names less one letter, and zones are not compared all with all.
+    """
+    clients = lookups.where("zone is not null").groupBy("zone").agg(F.count_distinct("client_ip").alias("n"))
+    # Place 0 stands for the whole name.
+    less = F.transform(F.sequence(F.lit(0), F.length("zone")), lambda at: F.struct(at.alias("at"), F.concat(
+        F.substring("zone", F.lit(1), at - 1), F.substring("zone", at + 1, F.length("zone"))).alias("rest")))
+    parts = clients.select("zone", "n", F.inline(less))
+    a, b = parts.alias("a"), parts.alias("b")
+    swapped = (F.col("a.at") > 0) & (F.col("b.at") > 0) & (F.abs(F.col("a.at") - F.col("b.at")) <= 1)
+    missing = (F.col("a.at") == 0) != (F.col("b.at") == 0)
+    near = (F.col("a.rest") == F.col("b.rest")) & (F.col("a.n") < F.col("b.n")) & (swapped | missing)
+    return a.join(b, near).select(
+        F.col("a.zone").alias("zone"), F.col("b.zone").alias("resembles"), F.col("a.n").alias("n_clients"),
+        F.col("b.n").alias("resembles_clients")).distinct()
+
+
 def sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Activity sessions per client: runs of lines with no pause over ``gap``.
 

@@ -22,12 +22,16 @@ from pyspark.sql import functions as F
 
 from dnsflow.functions import envelopes as J
 from dnsflow.functions import lines as L
-from dnsflow.functions.timefmt import seconds_between
+from dnsflow.functions.timefmt import seconds_between, utc_date_of
 from dnsflow.operators import envelopes as ops
 from dnsflow.operators import events as ev
 from dnsflow.operators.aggregate import counter_rows, latest_by_key
 from dnsflow.operators.policy import apply_policy
+from dnsflow.operators.sequence import with_previous
 from dnsflow.operators.traces import path_comparison
+from dnsflow.sinks.exports import index_documents
+from dnsflow.sinks.paths import run_dir
+from dnsflow.sinks.tables import KeyedTable
 from dnsflow.sources import distinct_records, read_table
 
 RECORD_ORDER = ["src_partition", "src_offset"]
@@ -107,6 +111,25 @@ def message_versions(spark, source_dir):
     return ev.message_versions(keyed_messages(spark, source_dir))
 
 
+def fold_message_table(spark, source_dir, target: str | None = None):
+    """Fold all writes into a message table of one row per key; what did each day's writes still hold?
+
+    ``target`` is a new table (``streaming.jobs.message_table`` reads it and takes
+    later batches); by default it lies under the session's checkpoint folder.
+    """
+    writes = keyed_messages(spark, source_dir)
+    table = KeyedTable(target or run_dir(spark, "folded_messages"), "row_key", ["message", "ingest_time"], RECORD_ORDER)
+    table.upsert(writes, 0)
+    size = F.sum(F.octet_length("row_key") + F.octet_length("message")).alias("bytes")
+    day = utc_date_of(F.col("ingest_time")).cast("string").alias("arrival_day")
+    count = F.count(F.lit(1))
+    written = writes.groupBy(day).agg(count.alias("n_writes"), size)
+    current = table.read(spark).groupBy(day).agg(count.alias("n_current"), size.alias("current_bytes"))
+    return written.join(current, "arrival_day", "left").select(
+        "arrival_day", "n_writes", F.coalesce("n_current", F.lit(0)).alias("n_current"),
+        (F.col("bytes") - F.coalesce("current_bytes", F.lit(0))).alias("freed_bytes"))
+
+
 # ------------------------------------------------------------ shipper JSON
 
 def shipper_json_status(spark, source_dir):
@@ -184,6 +207,39 @@ def shipper_field_inventory(spark, source_dir):
 SHIPPED_AT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
 
 
+def _shipping_time():
+    """The instant in ``shipped_at``; null if it isn't one.
+
+    The zone is read from the text, so the session's own plays no part.
+    """
+    shaped = (F.length("shipped_at") == 24) & F.col("shipped_at").endswith("Z")
+    return F.when(shaped, F.try_to_timestamp(F.col("shipped_at"), F.lit(SHIPPED_AT_FORMAT)))
+
+
+def shipper_silences(spark, source_dir, silence: int = 3600, delay: int = 60):
+    """Periods of over ``silence`` seconds without a record of a host, and what it caught up later.
+
+    ``n_caught_up`` counts accepted records stamped within the period that arrived more
+    than ``delay`` seconds after their stamp.
+    """
+    records = _read(spark, source_dir, "shipper_records").where("msg_key is not null")
+    host = F.col("msg_key").alias("host")
+    times = records.select(host, "ingest_time", utc_date_of(F.col("ingest_time")).alias("day")).distinct()
+    pauses = with_previous(times, ["host"], ["day"], ["ingest_time"], ["ingest_time"])
+    pauses = pauses.where(F.unix_micros("ingest_time") - F.unix_micros("prev_ingest_time") > silence * 1_000_000)
+    pauses = pauses.select("host", F.col("prev_ingest_time").alias("silent_from"), F.col("ingest_time").alias("silent_to"))
+    sent = ops.with_shipper_status(records).where(F.col("status") == J.OK)
+    sent = distinct_records(sent.select(*RECORD_ORDER, host, "ingest_time", _shipping_time().alias("stamp")))
+    late = sent.where(F.unix_micros("ingest_time") - F.unix_micros("stamp") > delay * 1_000_000)
+    # Both sides meet by day, so a host with many records and pauses is compared in parts.
+    days = F.sequence(utc_date_of(F.col("silent_from")), utc_date_of(F.col("silent_to")))
+    within = (F.col("stamp") > F.col("silent_from")) & (F.col("stamp") < F.col("silent_to"))
+    caught_up = late.withColumn("day", utc_date_of(F.col("stamp"))).join(pauses.withColumn("day", F.explode(days)), ["host", "day"]).where(within)
+    counts = caught_up.groupBy("host", "silent_from").agg(F.count(F.lit(1)).alias("n_caught_up"))
+    return pauses.join(counts, ["host", "silent_from"], "left").select(
+        "host", "silent_from", "silent_to", F.coalesce("n_caught_up", F.lit(0)).alias("n_caught_up"))
+
+
 def shipper_delivery_lag(spark, source_dir, accuracy: int = 10000):
     """Per host: median and 99th percentile of ingest time minus shipper stamp."""
     rows = distinct_records(
@@ -191,12 +247,7 @@ def shipper_delivery_lag(spark, source_dir, accuracy: int = 10000):
             "src_partition", "src_offset", "ingest_time", "host", "shipped_at"
         )
     )
-    # The zone is read from the text, so the session's own plays no part.
-    shaped = (F.length("shipped_at") == 24) & F.col("shipped_at").endswith("Z")
-    stamp = F.when(
-        shaped, F.try_to_timestamp(F.col("shipped_at"), F.lit(SHIPPED_AT_FORMAT))
-    )
-    lag = seconds_between(F.col("ingest_time"), F.unix_micros(stamp) / F.lit(1e6))
+    lag = seconds_between(F.col("ingest_time"), F.unix_micros(_shipping_time()) / F.lit(1e6))
     rows = rows.withColumn("lag", lag)
     q = F.percentile_approx("lag", [0.5, 0.99], accuracy)
     return rows.groupBy("host").agg(
@@ -252,6 +303,28 @@ def ingest_dns_documents(spark, source_dir):
     return ev.documents(ingest_dns_events(spark, source_dir, "drop"), ev.FULL_DOCUMENT)
 
 
+DEFAULT_OUTAGE = (dt.datetime(2026, 3, 10, tzinfo=dt.timezone.utc), dt.datetime(2026, 3, 11, tzinfo=dt.timezone.utc))
+
+
+def resend_missed_documents(spark, source_dir, outage: tuple[dt.datetime, dt.datetime] = DEFAULT_OUTAGE, index_client=None):
+    """Documents that a search index missed in an ``outage`` (start and end) and still lacks.
+
+    They are the documents of event rows whose line arrived in the outage; rows that
+    got a newer line since were indexed then.  With ``index_client`` they are sent to the
+    index first.  A running ingest job needs no times: it keeps what the index
+    refused in its outbox, and ``IngestOutputs.resend`` sends that.
+    """
+    lines = _wrapped_events(spark, source_dir)
+    values = ["ingest_time", "day", "hour_minute", "epoch_seconds", "client_ip", "query_name", "ip_version", "message"]
+    winners = latest_by_key(lines, "row_key", values, RECORD_ORDER)
+    start, end = outage
+    missed = winners.where((F.col("ingest_time") >= F.lit(start)) & (F.col("ingest_time") < F.lit(end)))
+    docs = ev.documents(missed.select("row_key", *ev.event_columns(missed, "timestamp")), ev.FULL_DOCUMENT)
+    if index_client is not None:
+        index_documents(ev.document_json(docs), index_client)
+    return docs
+
+
 def ingest_dns_counters(spark, source_dir):
     lines = distinct_records(_wrapped_events(spark, source_dir).select(*RECORD_ORDER, "day"))
     return counter_rows(lines)

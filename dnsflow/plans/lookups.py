@@ -46,3 +46,8 @@ def slow_zones(spark: SparkSession, source_dir: str, slow: float = 1.0) -> DataF
 def unanswered_lookups(spark: SparkSession, source_dir: str, wait: int = 5) -> DataFrame:
     """Queries that got no reply within ``wait`` seconds."""
     return distinct_records(ops.unanswered(ops.lookup_events(_records(spark, source_dir)), wait))
+
+
+def generated_name_clients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clients that ask for names that don't exist, and how unlike known names these look."""
+    return ops.generated_names(_replies(spark, source_dir, "client_ip", "query_name", "response_code"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dnsflow.functions import lines as L
 from dnsflow.functions.pseudonyms import keyed_token
-from dnsflow.functions.timefmt import utc_day
+from dnsflow.functions.timefmt import instant, utc_day
 from dnsflow.operators import graph, habits, reports
 from dnsflow.operators import lines as ops
 from dnsflow.operators.aggregate import counter_rows, increment_rows
@@ -97,18 +97,37 @@ def record_type_labels(spark, source_dir):
     )
 
 
-def level_counts_daily(spark, source_dir):
-    """Volume per day and level over lines with a readable epoch and level."""
+def _levelled_lines(spark, source_dir):
+    """Lines with a readable epoch and ``level``."""
     df = ops.with_line_status(_records(spark, source_dir))
     t2 = L.token(F.col("t"), 2)
     df = df.where((F.size("t") >= 3) & (F.length(t2) > 0) & L.valid_epoch(F.col("epoch_value")))
-    df = df.select(
-        "src_partition", "src_offset",
-        utc_day(F.col("epoch_value")).alias("day"), L.chop_last(t2).alias("level"),
-    )
+    return df.withColumn("level", L.chop_last(t2))
+
+
+def level_counts_daily(spark, source_dir):
+    """Volume per day and level over lines with a readable epoch and level."""
+    df = _levelled_lines(spark, source_dir).select("src_partition", "src_offset", utc_day(F.col("epoch_value")).alias("day"), "level")
     return reports.counts_by(distinct_records(df), "day", "level")
 
 
+def resolver_fault_messages(spark, source_dir):
+    """What errors and warnings say, with numbers masked, how often, and since when."""
+    faults = _levelled_lines(spark, source_dir).where(F.col("level").isin("error", "warning"))
+    text = F.array_join(F.slice("t", 4, F.greatest(F.size("t") - 3, F.lit(0))), " ")
+    faults = distinct_records(faults.select(
+        "src_partition", "src_offset", "level", F.regexp_replace(text, "[0-9]+", "#").alias("pattern"), "epoch_value"))
+    return faults.groupBy("level", "pattern").agg(
+        F.count(F.lit(1)).alias("n_lines"), instant(F.min("epoch_value")).alias("first_seen"), instant(F.max("epoch_value")).alias("last_seen"))
+
+
+def lookalike_zones(spark, source_dir):
+    """Zones that are one typing error away from a zone with more clients."""
+    whole = F.endswith(L.token(L.tokens(F.col("value")), 4), F.lit("."))
+    lines = ops.accepted_lines(_records(spark, source_dir)).where(whole)
+    return reports.lookalikes(lines.select(reports.zone_of(F.col("query_name")).alias("zone"), "client_ip"))
+
+
 def top_query_names_daily(spark, source_dir):
     ev = accepted_events(spark, source_dir, ["day", "query_name"])
     return reports.top_per_group(reports.counts_by(ev, "day", "query_name"), "day", "query_name")
