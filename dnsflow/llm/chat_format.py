@@ -28,6 +28,7 @@ MARKS = (TURN, TEXT, END)
 # Marks of other templates, which must not act as such in the decoded form.
 OTHER_CONTROLS = ("<s>", "</s>", "[INST]", "[/INST]", "<|im_start|>", "<|im_end|>", "<|endoftext|>")
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+LONGEST_SPACE = 10_000
 
 _CONTROLS = "|".join(f"{re.escape(x[0])}(\\\\*){re.escape(x[1:])}" for x in (*MARKS, *OTHER_CONTROLS))
 _ESCAPE = re.compile(_CONTROLS)
@@ -72,6 +73,16 @@ def read_vocabulary(rank_file: str) -> Vocabulary:
         return Vocabulary(file.read())
 
 
+def _encoded(encoding, text: str) -> list[int]:
+    """Tokens of ``text``.  Very long white space, which the encoder can't take at once, is cut."""
+    tokens, at = [], 0
+    for run in re.finditer(rf"\s{{{LONGEST_SPACE},}}", text):
+        for cut in range(run.start() + LONGEST_SPACE, run.end(), LONGEST_SPACE):
+            tokens += encoding.encode_ordinary(text[at:cut])
+            at = cut
+    return tokens + encoding.encode_ordinary(text[at:])
+
+
 def _assembled(roles: list[list[int]], texts: list[list[int]], learned: np.ndarray, marks: list[int]) -> tuple[np.ndarray, ...]:
     """Tokens of all turns in one array, the loss mask, and where each turn begins.
 
@@ -104,7 +115,7 @@ def format_conversations(turns: DataFrame, vocabulary: Vocabulary, learned_role:
                 part = batch.slice(at, 1000)
                 roles, texts = (part.column(x).to_pylist() for x in ("role", "text"))
                 learned = np.array([x == learned_role for x in roles], bool)
-                coded = [[encoding.encode_ordinary(escaped(x)) for x in column] for column in (roles, texts)]
+                coded = [[_encoded(encoding, escaped(x)) for x in column] for column in (roles, texts)]
                 ids, mask, first = _assembled(*coded, learned, marks)
                 lists = [pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(x)) for x in (ids, mask)]
                 yield pa.RecordBatch.from_arrays(

@@ -281,12 +281,14 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
 def without_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the smallest ``doc_id``.
 
-    Rows that repeat an id are one document.  Rows without an id stay.
+    Rows that repeat an id are one document, which stays with all its texts if one
+    of them is not found elsewhere.  Repeats of both id and text go.  Rows without
+    an id stay.
     """
     groups = saved(near_duplicate_groups(docs, percent=percent).select("doc_id", "kept"), "groups")
-    dropped = saved(groups.where("not kept").select("doc_id").distinct(), "dropped_ids")
+    ids = groups.where("doc_id is not null").groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
+    dropped = saved(ids.where("not kept").select("doc_id"), "dropped_ids")
     rest = docs.join(narrow(dropped), "doc_id", "left_anti")
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
-    if repeated.isEmpty():
+    if ids.where("n > 1").isEmpty():
         return rest
-    return rest.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(rest.where("doc_id is null"))
+    return rest.where("doc_id is not null").dropDuplicates(["doc_id", "text"]).unionByName(rest.where("doc_id is null"))

@@ -266,6 +266,9 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
 
     Other columns pass unchanged; so do null texts and texts without such data.
     """
+    # Columns of the caller that are named like those added here step aside.
+    own = {c: f"{c} of the caller" for c in docs.columns if c in ("_sure", "_proposed", "_spans")}
+    docs = docs.withColumnsRenamed(own)
     accepted = accepted_codes(with_proposals(docs.select("doc_id", "text"), F.col("text")).select("doc_id", "_proposed"))
     rows = with_proposals(docs, F.col("text")).withColumn("_spans", _chosen(accepted))
     ordered = F.sort_array(F.transform("_spans", lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind"))))
@@ -289,4 +292,5 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
             F.substring("text", F.element_at(at, -1) + 1, F.length("text"))))
 
     masked = _with(_with(ordered, _blocks), masked_text)
-    return rows.withColumn("text", F.when(F.size("_spans") > 0, masked).otherwise(F.col("text"))).select(docs.columns)
+    rows = rows.withColumn("text", F.when(F.size("_spans") > 0, masked).otherwise(F.col("text"))).select(docs.columns)
+    return rows.withColumnsRenamed({aside: c for c, aside in own.items()})
