@@ -31,10 +31,10 @@ log = logging.getLogger(__name__)
 FOLD_EVERY = 32  # must stay the same for the life of a table
 
 
-def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_written(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """The Parquet table at ``path``; ``None`` if nothing was written there yet."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
@@ -49,6 +49,7 @@ class FoldedTable(ABC):
         self.keys = [key] if isinstance(key, str) else list(key)
         self.values = list(values)
         self.value_type = value_type  # of the values of a table without batches
+        self._written: int | None = None  # the last batch, once this writer knows it
 
     @abstractmethod
     def _folded(self, rows: DataFrame) -> DataFrame:
@@ -79,19 +80,21 @@ class FoldedTable(ABC):
 
     def _write(self, rows: DataFrame, batch_id: int) -> None:
         spark, batch_id = rows.sparkSession, int(batch_id)
-        stored = read_if_written(spark, self.path)
-        last = self._last_batch(stored)
+        last = self._written
+        if last is None:
+            last = self._last_batch(read_if_written(spark, self.path))
         start = batch_id // FOLD_EVERY * FOLD_EVERY
         if last is not None and batch_id < last // FOLD_EVERY * FOLD_EVERY:
             log.warning("batch %s is part of %s already", batch_id, self.path)
             return
         if last is not None and last < start:
-            earlier = self._folded(self._since_fold(stored, last)).withColumn("_mark", F.lit(False))
+            earlier = self._folded(self._since_fold(spark.read.parquet(self.path), last)).withColumn("_mark", F.lit(False))
             self._store(earlier, f"fold-{start // FOLD_EVERY % 2}", start)
         rows = rows.withColumn("_batch", F.lit(batch_id).cast("bigint"))
         nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema if f.name != "_batch"]
         mark = spark.range(1, numPartitions=1).select(*nothing, F.lit(batch_id).cast("bigint").alias("_batch"), F.lit(True).alias("_mark"))
         self._store(rows.withColumn("_mark", F.lit(False)).unionByName(mark), f"write-{batch_id % (2 * FOLD_EVERY)}", None)
+        self._written = batch_id if last is None else max(last, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current table: its keys and values."""

@@ -48,6 +48,7 @@ def _start(records: DataFrame, write, checkpoint: str, trigger: str, available_n
     records then need ``ingest_time`` and ``status``.
     """
     seen = SeenRecords(f"{checkpoint.rstrip('/')}/seen_offsets")
+    counts = report and batch_report(report[0])
 
     def run(batch: DataFrame, batch_id: int) -> None:
         # Looking up offsets reads the batch twice; the source is read and parsed once.
@@ -56,8 +57,7 @@ def _start(records: DataFrame, write, checkpoint: str, trigger: str, available_n
             fresh = seen.first_arrivals(records, batch_id)
             write(fresh, batch_id)
             if report:
-                folder, topic = report
-                batch_report(folder).add(status_counts(fresh, topic), batch_id)
+                counts.add(status_counts(fresh, report[1]), batch_id)
             seen.remember(fresh, batch_id)
         finally:
             records.unpersist()
@@ -111,14 +111,14 @@ def count_dns_queries_stream(
     """
     lines = line_ops.with_line_status(_records(spark, source, "resolver_lines", max_files_per_trigger))
     day = F.when(F.col("status") == L.OK, day_of(local_time_text(F.col("epoch_value"), tz)))
-    table = counter_table(target)
+    table, kept = counter_table(target), increments and increment_table(increments)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         accepted = batch.where(F.col("status") == L.OK)
         counts = counter_rows(accepted)
         table.add(counts, batch_id)
         if increments:
-            increment_table(increments).add(increment_rows(accepted), batch_id)
+            kept.add(increment_rows(accepted), batch_id)
         if increment_client is not None:
             sent = counts.select("counter_key", F.col("n").alias("delta"), F.lit(batch_id).alias("batch_id"))
             exports.send_partitions(sent, increment_client, exports.add_increments)
@@ -363,6 +363,8 @@ def preview_rows(records: DataFrame, topic: str) -> DataFrame:
             "fields", F.to_json(F.struct("shipped_at", "msg_type", "host", "client_ip",
                                          "query_name", "record_type", "row_key"))
         )
+    elif topic == "wrapped_records":
+        df = env.with_wrapped_status(records).withColumn("fields", F.to_json(F.struct("line")))
     else:
         raise ValueError(f"no preview for topic {topic!r}")
     return df.select(
@@ -376,8 +378,10 @@ def extraction_preview_stream(
     rows_per_batch: int = 2**31 - 1,
 ) -> StreamingQuery:
     """Print raw records and their extracted fields as batches arrive
-    (``sink="memory"`` keeps them in a table named ``preview_<topic>``)."""
-    rows = preview_rows(read_stream(spark, source, topic), topic)
+    (``sink="memory"`` keeps them in a table named ``preview_<topic>``).
+
+    ``source`` is a folder or a streaming DataFrame of topic records, as for the jobs."""
+    rows = preview_rows(_records(spark, source, topic, None), topic)
     w = rows.writeStream.outputMode("append").format(sink).option("checkpointLocation", checkpoint)
     if sink == "console":
         w = w.option("truncate", "false").option("numRows", rows_per_batch)

@@ -21,6 +21,7 @@ from dnsflow.sources import RECORD_KEY
 # Offsets are looked up and joined into ranges in stretches of this many bits,
 # so that one busy partition is spread over many tasks.
 STRETCH_BITS = 16
+RANGES = "src_partition INT, first BIGINT, last BIGINT"
 
 
 def _stretch(offset: str):
@@ -41,10 +42,10 @@ def unseen(records: DataFrame, ranges: DataFrame) -> DataFrame:
 
 def ranges_of(records: DataFrame) -> DataFrame:
     """Unbroken ranges of offsets within each stretch."""
-    offsets = records.select(*RECORD_KEY).distinct()
-    place = F.row_number().over(Window.partitionBy("src_partition", _stretch("src_offset")).orderBy("src_offset"))
+    offsets = records.select(*RECORD_KEY, _stretch("src_offset").alias("_stretch"))
+    place = F.row_number().over(Window.partitionBy("src_partition", "_stretch").orderBy("src_offset"))
     runs = offsets.withColumn("_run", F.col("src_offset") - place)
-    return runs.groupBy("src_partition", _stretch("src_offset"), "_run").agg(
+    return runs.groupBy("src_partition", "_stretch", "_run").agg(
         F.min("src_offset").alias("first"), F.max("src_offset").alias("last")).select("src_partition", "first", "last")
 
 
@@ -68,7 +69,7 @@ class SeenRecords:
 
     def before(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
         """The ranges before batch ``batch_id``; ``None`` before the first batch."""
-        return read_if_written(batch.sparkSession, self._path(batch_id - 1)) if batch_id > 0 else None
+        return read_if_written(batch.sparkSession, self._path(batch_id - 1), RANGES) if batch_id > 0 else None
 
     def first_arrivals(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The rows of ``batch`` (each record once) that no earlier batch had."""
