@@ -248,7 +248,8 @@ def test_quality_statistics_and_votes(spark):
 
 def test_votes_find_rules_of_use():
     model = estimate_votes({"gg": 900, "bg": 50, "gb": 45, "bb": 5}, 2)
-    assert model.chance("gg") > 0.5 > model.chance("bg") > model.chance("bb")
+    assert model.chance("gg") > model.chance("bg") > model.chance("bb")
+    assert model.chance("gg") > 0.5 > model.chance("bb")
 
 
 def luhn(digits):
