@@ -12,14 +12,17 @@ No group is gathered in one place and no bucket is expanded into all pairs:
 
 1. Documents with equal sets collapse into the one with the smallest id.
 2. In each bucket every member is compared with the smallest id only.
-3. Connected members share a label.  Only where a bucket still holds several
-   labels are the members outside its largest label compared with the rest.
+3. Connected members share a label.  Where a bucket still holds several labels,
+   its members are dealt anew by their rarest shingles.  Two sets of similarity
+   0.75 always have one in common among the rarest quarter of each, whereas
+   pages of one template with different contents do not meet there.  Members
+   outside the largest label of such a list are compared with the rest.
 
    These can be many pairs just under the limit, so signatures of ``FINE_HASHES``
    minima, made for the documents in question only, sort out most of them.
 
-After step 3 every pair in a bucket is either connected or compared, so the
-result does not depend on which member stood for its bucket.
+After step 3 every pair in a bucket is connected, compared or known to be too
+different, so the result does not depend on which member stood for its bucket.
 """
 
 from __future__ import annotations
@@ -40,7 +43,6 @@ ROWS = 4
 BANDS = 32
 HASHES = ROWS * BANDS
 FINE_HASHES = 2048
-MAX_BROADCAST_SIGNATURES = 50_000  # of about 900 bytes each
 BITS = 2
 
 _SEEDS = ta.mix(np.arange(1, 2 * FINE_HASHES + 1, dtype=np.uint64))
@@ -97,6 +99,14 @@ def _fine_signature(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), packed], ["doc_id", "fine"])
 
 
+def _shingle_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in ta.slices(batch, "text"):
+            values, first = shingle_sets(part.column("text"))
+            lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(values.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], ["doc_id", "shingles"])
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in ta.slices(batch, "text"):
@@ -197,37 +207,61 @@ def _with_sketch(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs
 
 
-def _left_over(members: DataFrame, labels: DataFrame, sets: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Plausible pairs of one bucket whose labels differ and that were not compared yet."""
+def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """``members`` (bucket, doc_id) of buckets with several labels, with their ``label``
+    and whether it is the bucket's most frequent one, ``large``."""
     labelled = members.join(narrow(labels).withColumnRenamed("a", "doc_id"), "doc_id", "left").withColumn(
         "label", F.coalesce("label", "doc_id")
     )
-    open_buckets = (
+    several = (
         labelled.groupBy("bucket", "label").count()
-        .groupBy("bucket").agg(F.max_by("label", F.struct("count", "label")).alias("largest"),
-                               F.count("*").alias("labels"), F.sum("count").alias("size"))
-        .where("labels > 1 and size > 2")
+        .groupBy("bucket").agg(F.max_by("label", F.struct("count", "label")).alias("largest"), F.count("*").alias("labels"))
+        .where("labels > 1").drop("labels")
     )
+    return labelled.join(several, "bucket").withColumn("large", F.col("label") == F.col("largest")).drop("largest")
+
+
+def _rarest_shingles(texts: DataFrame, percent: int) -> DataFrame:
+    """Each text's rarest shingles as (bucket, doc_id, n_shingles).
+
+    Of n shingles, a set that is ``percent`` similar shares at least ``percent`` of n.  So
+    it shares one of the others plus one, whichever these are; the rarest make the shortest
+    lists.  Shingles of a single text bring nothing together and are only counted.
+    """
+    rows = saved(texts.mapInArrow(_shingle_lists, "doc_id long, shingles array<long>").withColumn(
+        "row", F.monotonically_increasing_id()), "open_sets")
+    single = rows.select("row", "doc_id", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("bucket"))
+    common = saved(single.groupBy("bucket").count().where("count > 1"), "common_shingles")
+    ranked = single.join(narrow(common), "bucket").groupBy("row", "doc_id", "n_shingles").agg(
+        F.sort_array(F.collect_list(F.struct("count", "bucket"))).alias("common"))
+    needed = F.expr(f"n_shingles - ({percent} * n_shingles + 99) div 100 + 1 - (n_shingles - size(common))")
+    rarest = F.slice("common", F.lit(1), F.greatest(F.lit(0), needed).cast("int"))
+    return ranked.select(F.explode(rarest).alias("shingle"), "doc_id", "n_shingles").select(
+        "shingle.bucket", "doc_id", "n_shingles")
+
+
+def _left_over(members: DataFrame, labels: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Plausible pairs of one bucket whose labels differ and that were not compared yet."""
+    similarity = percent / 100
     # The bucket's smallest id has been compared with every member.
-    rest = saved(labelled.where("doc_id != pivot").join(open_buckets, "bucket").select(
-        "bucket", "doc_id", "label", (F.col("label") == F.col("largest")).alias("large")), "open_members")
-    ids = saved(rest.select("doc_id").distinct(), "open_ids")
-    fine = texts.join(narrow(ids), "doc_id", "left_semi").mapInArrow(_fine_signature, "doc_id long, fine array<long>")
-    known = sets.join(fine, "doc_id").select("doc_id", "n_shingles", "signature", "buckets", "fine")
-    # In order of a hash of their ids, a bucket's members are spread over all tasks.
-    rest = saved(rest.join(known, "doc_id").repartition("doc_id"), "fine_signatures")
-    a, b = (_side(x, side) for x, side in ((rest.where("not large"), "a"), (rest, "b")))
-    coarse = sum(_unequal(F.col("signature_a")[k], F.col("signature_b")[k]) for k in range(HASHES * BITS // 64))
-    fine = F.aggregate(F.zip_with("fine_a", "fine_b", _unequal), F.lit(0), lambda n, x: n + x)
-    # Of the buckets that two documents share, only the first brings them together.
-    first = F.element_at(F.array_intersect("buckets_a", "buckets_b"), 1)
+    ids = saved(_unsettled(members, labels).where("doc_id != pivot").select("doc_id").distinct(), "open_ids")
+    texts = texts.join(narrow(ids), "doc_id", "left_semi")
+    # In order of a hash of their ids, a list's members are spread over all tasks.
+    lists = saved(_unsettled(_rarest_shingles(texts, percent), labels).repartition("doc_id"), "open_members")
+    a, b = (_side(x, side) for x, side in ((lists.where("not large"), "a"), (lists, "b")))
     meet = (
         (F.col("bucket_a") == F.col("bucket_b")) & (F.col("label_a") != F.col("label_b"))
         & (F.col("large_b") | (F.col("a") < F.col("b"))) & _near_in_size(similarity)
-        & _plausible(similarity, coarse, HASHES) & _plausible(similarity, fine, FINE_HASHES)
-        & (first == F.col("bucket_a"))
     )
-    return b.join(narrow(a, MAX_BROADCAST_SIGNATURES), meet).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    pairs = b.join(narrow(a), meet).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    coarse = sum(_unequal(F.col("signature_a")[k], F.col("signature_b")[k]) for k in range(HASHES * BITS // 64))
+    pairs = saved(_with_sketch(pairs, sets).where(_plausible(similarity, coarse, HASHES)).select("a", "b").distinct(), "open_pairs")
+    ids = saved(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "open_ids")
+    signed = saved(texts.join(narrow(ids), "doc_id", "left_semi").mapInArrow(
+        _fine_signature, "doc_id long, fine array<long>"), "fine_signatures")
+    fine = F.aggregate(F.zip_with("fine_a", "fine_b", _unequal), F.lit(0), lambda n, x: n + x)
+    return pairs.join(_side(signed, "a"), "a").join(_side(signed, "b"), "b").where(
+        _plausible(similarity, fine, FINE_HASHES)).select("a", "b").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -263,7 +297,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     star = saved(_with_sketch(star, sets).where(likely).select("a", "b"), "candidates")
     found = [saved(_confirmed(star, texts, percent), "similar")]
     labels = smallest_reachable(found[0])
-    rest = saved(_left_over(members, labels, sets, texts, similarity), "candidates")
+    rest = saved(_left_over(members, labels, sets, texts, percent), "candidates")
     if not rest.isEmpty():
         found.append(saved(_confirmed(rest, texts, percent), "similar"))
         labels = smallest_reachable(reduce(DataFrame.union, found))
