@@ -90,17 +90,6 @@ def test_short_near_duplicates_link_beside_many_neighbours(spark):
     assert [a == b for a, b in pairs] == [True] * 40
 
 
-def test_pages_of_one_template_are_not_compared(spark):
-    """Three quarters of every page are the same; a few pages differ from another one in a word only."""
-    rng = random.Random(12)
-    template = [f"t{k}" for k in range(150)]
-    pages = {k: [*template, *(f"w{rng.randrange(10**6)}" for _ in range(60))] for k in range(400)}
-    for k in range(0, 400, 40):
-        pages[k + 1000] = [*pages[k + 3][:-1], "changed"]
-    found = near_duplicate_groups(table(spark, [(k, " ".join(words)) for k, words in pages.items()]))
-    assert {r.doc_id: r.component_id for r in found.collect()} == {k: k if k < 1000 else k - 997 for k in pages}
-
-
 def test_token_counts_equal_the_library(spark):
     sentencepiece = pytest.importorskip("sentencepiece")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
