@@ -18,7 +18,7 @@ from dnsflow.operators import envelopes as env
 from dnsflow.operators import lines as lines_ops
 from dnsflow.operators.aggregate import latest_by_key
 from dnsflow.operators.policy import apply_policy
-from dnsflow.operators.sequence import numbered, with_previous
+from dnsflow.operators.sequence import numbered_changes, with_previous
 
 RECORD_ORDER = ["src_partition", "src_offset"]
 
@@ -29,7 +29,7 @@ SHORT_DOCUMENT = ("rokey", "date", "clientIp", "requestAddress")
 
 # Offsets per ordering bucket: a hot key's history is cut into buckets of at
 # most this many offsets of one partition, so no task sorts a whole key.
-OFFSET_BUCKET = 1 << 20
+OFFSET_BUCKET = 1 << 16
 
 
 def _with_row_key(lines: DataFrame) -> DataFrame:
@@ -102,21 +102,15 @@ def message_versions(writes: DataFrame, bucket: int = OFFSET_BUCKET) -> DataFram
     """Writes that changed their key's message, numbered per key from 1.
 
     ``writes`` has one row per record: ``src_partition, src_offset,
-    ingest_time, row_key, message``.  The previous message of each write is
-    found per (key, partition, offset bucket) and stitched across buckets,
-    and version numbers are per-bucket counts added up over the key's
-    buckets, so a key written millions of times never lands in one task.
+    ingest_time, row_key, message``.  Changes are found and counted per (key,
+    partition, offset bucket) and stitched across buckets, so a key written
+    millions of times never lands in one task.
     """
     df = writes.withColumn("_ob", F.floor(F.col("src_offset") / F.lit(bucket)))
-    prev = with_previous(df, ["row_key"], ["src_partition", "_ob"], ["src_offset"], ["message"])
-    changed = prev.where(
-        F.col("prev_message").isNull() | (F.col("prev_message") != F.col("message"))
-    ).drop("prev_message")
-    versions = numbered(changed, ["row_key"], ["src_partition", "_ob"], ["src_offset"], "version")
-    latest = versions.groupBy("row_key").agg(F.max("version").alias("_top"))
-    return versions.join(latest, "row_key").select(
+    versions = numbered_changes(df, ["row_key"], ["src_partition", "_ob"], ["src_offset"], "message", "version")
+    return versions.select(
         "row_key", F.col("version").cast("int").alias("version"), "src_partition", "src_offset",
-        "ingest_time", "message", (F.col("version") == F.col("_top")).alias("is_current"),
+        "ingest_time", "message", F.col("is_last").alias("is_current"),
     )
 
 

@@ -45,34 +45,52 @@ def with_previous(
     )
     wk = Window.partitionBy(*keys).orderBy(*buckets)
     boundary = last.select(*part, F.lag("_last").over(wk).alias("_prev_last"))
-    firsts = inner.where(F.col("_rn") == 1).drop(*["prev_" + v for v in values])
-    firsts = firsts.join(boundary, on=part, how="left").select(
-        *firsts.columns, *[F.col("_prev_last")[v].alias("prev_" + v) for v in values]
+    return inner.join(boundary, on=part, how="left").select(
+        *df.columns,
+        *[F.when(F.col("_rn") == 1, F.col("_prev_last")[v]).otherwise(F.col("prev_" + v)).alias("prev_" + v)
+          for v in values],
     )
-    rest = inner.where(F.col("_rn") > 1)
-    return rest.unionByName(firsts).drop("_rn")
 
 
-def numbered(
+def numbered_changes(
     df: DataFrame,
     keys: Sequence[str],
     buckets: Sequence[str],
     order: Sequence[str],
+    value: str,
     name: str,
 ) -> DataFrame:
-    """Add ``name``: the 1-based position of each row within its key, rows
-    ordered by ``buckets`` then ``order``.
+    """Rows whose ``value`` differs from that on the key's previous row, or
+    that are the key's first, rows ordered by ``buckets`` then ``order``.
 
-    Positions inside a bucket come from ``row_number``; each bucket is
-    offset by the row count of the key's earlier buckets, a running sum over
-    a summary with one row per (key, bucket).
+    Adds ``name``, their 1-based position within the key, and ``is_last``.
+    ``value`` must not be null; rows with a null key are left out.
+
+    Changes are found and counted inside each bucket.  The first row of a
+    bucket counts as one until the summary, one row per (key, bucket), shows
+    that the bucket before it ended with the same value.
     """
     keys, buckets, order = list(keys), list(buckets), list(order)
     part = keys + buckets
-    inner = df.withColumn("_pos", F.row_number().over(Window.partitionBy(*part).orderBy(*order)))
-    sizes = df.groupBy(*part).agg(F.count(F.lit(1)).alias("_size"))
-    wk = Window.partitionBy(*keys).orderBy(*buckets).rowsBetween(Window.unboundedPreceding, -1)
-    before = sizes.select(*part, F.coalesce(F.sum("_size").over(wk), F.lit(0)).alias("_before"))
-    return inner.join(before, on=part).select(
-        *df.columns, (F.col("_before") + F.col("_pos")).alias(name)
+    w = Window.partitionBy(*part).orderBy(*order)
+    previous = df.withColumn("_prev", F.lag(value).over(w))
+    changes = previous.where(F.col("_prev").isNull() | (F.col("_prev") != F.col(value))).drop("_prev")
+    ends = changes.groupBy(*part).agg(
+        F.count(F.lit(1)).alias("_size"),
+        F.min_by(value, F.struct(*order)).alias("_first"),
+        F.max_by(value, F.struct(*order)).alias("_last"),
+    )
+    wk = Window.partitionBy(*keys).orderBy(*buckets)
+    repeats = F.coalesce(F.col("_first") == F.lag("_last").over(wk), F.lit(False)).cast("int")
+    sizes = ends.select(*part, "_size", repeats.alias("_repeats"))
+    new = F.sum(F.col("_size") - F.col("_repeats"))
+    places = sizes.select(
+        *part, "_repeats",
+        (new.over(wk.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_size")).alias("_before"),
+        new.over(Window.partitionBy(*keys)).alias("_total"),
+    )
+    placed = changes.withColumn("_pos", F.row_number().over(w)).join(places, on=part)
+    position = F.col("_before") + F.col("_pos")
+    return placed.where(F.col("_pos") > F.col("_repeats")).select(
+        *df.columns, position.alias(name), (position == F.col("_total")).alias("is_last")
     )

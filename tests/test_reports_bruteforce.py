@@ -12,8 +12,11 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from dnsflow.operators import events as ev
 from dnsflow.operators import graph, reports
+from dnsflow.operators.sequence import with_previous
 
 GAP = 1800
 DAY = 86400
@@ -110,3 +113,32 @@ def test_components(events):
     got = {tuple(r) for r in graph.components(events.select("client_ip", "query_name")).collect()}
     assert got == want
     assert ("d1", "d1", 3, 2) in got
+
+
+def test_versions_across_buckets(spark):
+    """Messages made up for the test; one key has most writes, in many buckets."""
+    rng = random.Random(5)
+    writes = [(p, o, "hot" if rng.random() < 0.7 else f"k{rng.randrange(9)}", rng.choice("ab"))
+              for p in range(2) for o in range(150)]
+    expected, last, count = {}, {}, {}
+    for p, o, key, message in writes:
+        if last.get(key) != message:
+            count[key] = count.get(key, 0) + 1
+            expected[p, o] = (key, count[key], message)
+        last[key] = message
+    df = spark.createDataFrame(writes, "src_partition INT, src_offset BIGINT, row_key STRING, message STRING")
+    df = df.withColumn("ingest_time", F.timestamp_seconds("src_offset"))
+    rows = ev.message_versions(df, bucket=4).collect()
+    assert len(rows) == len(expected)
+    assert {(r.src_partition, r.src_offset): (r.row_key, r.version, r.message) for r in rows} == expected
+    assert {(r.row_key, r.version) for r in rows if r.is_current} == set(count.items())
+
+
+def test_tasks_of_version_history_hold_few_sorts(spark):
+    """Each sort and each union adds the memory of another pass to a task."""
+    df = spark.range(9).selectExpr("0 AS src_partition", "id AS src_offset", "timestamp_seconds(id) AS ingest_time",
+                                   "'k' AS row_key", "string(id) AS message")
+    previous = with_previous(df, ["row_key"], ["src_partition"], ["src_offset"], ["message"])
+    for frame, sorts in ((ev.message_versions(df), 5), (previous, 5)):
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Sort [") <= sorts and "Union" not in plan
