@@ -53,13 +53,15 @@ def _start(records: DataFrame, write, checkpoint: str, trigger: str, available_n
     def run(batch: DataFrame, batch_id: int) -> None:
         # Looking up offsets reads the batch twice; the source is read and parsed once.
         records = batch.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        # Every table, the report and the ranges read the new records; they are looked up once.
+        fresh = seen.first_arrivals(records, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            fresh = seen.first_arrivals(records, batch_id)
             write(fresh, batch_id)
             if report:
                 counts.add(status_counts(fresh, report[1]), batch_id)
             seen.remember(fresh, batch_id)
         finally:
+            fresh.unpersist()
             records.unpersist()
 
     stream = records.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(run)
@@ -84,6 +86,15 @@ def _records(spark, source, topic, max_files_per_trigger):
     return read_stream(spark, source, topic, max_files_per_trigger)
 
 
+def _dealt_records(spark, source, topic, max_files_per_trigger):
+    """``_records`` dealt out by position, for jobs that parse them.
+
+    A large file or topic partition may be read by one task; all tasks then parse
+    its records.  Copies of a record meet in one task.
+    """
+    return _records(spark, source, topic, max_files_per_trigger).repartition(*RECORD_KEY)
+
+
 # ------------------------------------------------------------------ counters
 
 def counter_table(target: str) -> SummedTable:
@@ -109,7 +120,7 @@ def count_dns_queries_stream(
     increments itself; see ``dnsflow.sinks.exports.add_increments`` for how it
     tells a repeated batch.  ``report``: a folder for a ``batch_report``.
     """
-    lines = line_ops.with_line_status(_records(spark, source, "resolver_lines", max_files_per_trigger))
+    lines = line_ops.with_line_status(_dealt_records(spark, source, "resolver_lines", max_files_per_trigger))
     day = F.when(F.col("status") == L.OK, day_of(local_time_text(F.col("epoch_value"), tz)))
     table, kept = counter_table(target), increments and increment_table(increments)
 
@@ -137,7 +148,7 @@ def minute_counts_stream(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Per-minute counts, updating old minutes when late lines arrive."""
-    lines = line_ops.accepted_lines(_records(spark, source, "resolver_lines", max_files_per_trigger))
+    lines = line_ops.accepted_lines(_dealt_records(spark, source, "resolver_lines", max_files_per_trigger))
     table = minute_table(target)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -267,7 +278,7 @@ def archive_keyed_json_stream(
     write, for ``message_history``.  ``report``: a folder for a ``batch_report``.
     Each batch's progress report also counts its rows by status under ``keyed_json``.
     """
-    raw = _records(spark, source, "keyed_records", max_files_per_trigger)
+    raw = _dealt_records(spark, source, "keyed_records", max_files_per_trigger)
     checked = _observed(env.with_keyed_status(raw), "keyed_json")
     table = shared_message_table(target).parts["keyed_json"] if shared else message_table(target)
     fn = _archive_batch(table, on_error, quarantine, history=history)
@@ -286,7 +297,7 @@ def archive_shipper_logs_stream(
     ``shared``, ``history`` and ``report`` are as in ``archive_keyed_json_stream``;
     the progress reports count rows under ``shipper``.
     """
-    raw = _records(spark, source, "shipper_records", max_files_per_trigger)
+    raw = _dealt_records(spark, source, "shipper_records", max_files_per_trigger)
     checked = _observed(env.with_shipper_status(raw), "shipper")
     table = shared_message_table(target).parts["shipper"] if shared else message_table(target)
     fn = _archive_batch(table, on_error, quarantine, (L.TOO_FEW_TOKENS,), history)
@@ -308,7 +319,7 @@ def ingest_dns_events_stream(
     client refused.  With ``keep_overwrites`` it also tells which event rows changed.
     ``report``: a folder for a ``batch_report``.
     """
-    raw = _records(spark, source, "wrapped_records", max_files_per_trigger)
+    raw = _dealt_records(spark, source, "wrapped_records", max_files_per_trigger)
     outputs = IngestOutputs(target, index_client, counter_client, cell_client=cell_client)
     set_aside = _quarantine_writer(on_error, quarantine)
 
@@ -333,7 +344,7 @@ def ingest_resolver_lines_stream(
     ``quarantine`` if it is given.  ``dnsflow.plans.ingest.line_outputs``
     reads the tables back.  ``report``: a folder for a ``batch_report``.
     """
-    raw = _records(spark, source, "resolver_lines", max_files_per_trigger).select(*RECORD_KEY, "ingest_time", "value")
+    raw = _dealt_records(spark, source, "resolver_lines", max_files_per_trigger).select(*RECORD_KEY, "ingest_time", "value")
     outputs = line_outputs(target, index_client, counter_client)
     set_aside = _quarantine_writer("quarantine" if quarantine else "drop", quarantine)
 

@@ -422,3 +422,16 @@ def test_overwritten_event_rows(spark, run_root):
     counts = {(r.topic, r.status): r.n for r in jobs.batch_report(report).read(spark).groupBy("topic", "status").agg({"n": "sum"})
               .withColumnRenamed("sum(n)", "n").collect()}
     assert counts == {("wrapped_records", "ok"): 3, ("wrapped_records", "too_few_tokens"): 1}
+
+
+@pytest.mark.parametrize("job", [
+    jobs.count_dns_queries_stream, jobs.minute_counts_stream, jobs.archive_keyed_json_stream,
+    jobs.archive_shipper_logs_stream, jobs.ingest_dns_events_stream, jobs.ingest_resolver_lines_stream])
+def test_records_are_dealt_out_before_they_are_parsed(spark, run_root, monkeypatch, job):
+    """A file may be read by one task; its records must not be parsed by one task too."""
+    monkeypatch.setattr(jobs, "_start", lambda records, *rest: records)
+    records = job(spark, f"{run_root}/source", f"{run_root}/target", f"{run_root}/checkpoint")
+    steps = records._jdf.queryExecution().analyzed().toString().splitlines()
+    dealt = [i for i, step in enumerate(steps) if "RepartitionByExpression" in step]
+    parsed = [i for i, step in enumerate(steps) if "Generate explode" in step]
+    assert dealt and parsed and max(parsed) < min(dealt)
