@@ -11,6 +11,8 @@ boundaries together from a small per-bucket summary that has one row per
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,16 +66,21 @@ def numbered_changes(
     that are the key's first, rows ordered by ``buckets`` then ``order``.
 
     Adds ``name``, their 1-based position within the key, and ``is_last``.
-    ``value`` must not be null; rows with a null key are left out.
+    ``value`` must not be null; rows with a null key or bucket are left out.
 
     Changes are found and counted inside each bucket.  The first row of a
     bucket counts as one until the summary, one row per (key, bucket), shows
     that the bucket before it ended with the same value.
+
+    The summary and the rows it is joined to share the work on ``df`` up to the
+    shuffle by bucket, if ``order`` names all columns of ``df`` but the others given.
     """
     keys, buckets, order = list(keys), list(buckets), list(order)
     part = keys + buckets
     w = Window.partitionBy(*part).orderBy(*order)
-    previous = df.withColumn("_prev", F.lag(value).over(w))
+    # The join would drop these rows on one side only; the sides then differ and are computed apart.
+    known = df.where(reduce(and_, [F.col(c).isNotNull() for c in part]))
+    previous = known.withColumn("_prev", F.lag(value).over(w))
     changes = previous.where(F.col("_prev").isNull() | (F.col("_prev") != F.col(value))).drop("_prev")
     ends = changes.groupBy(*part).agg(
         F.count(F.lit(1)).alias("_size"),

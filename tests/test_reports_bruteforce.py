@@ -142,3 +142,15 @@ def test_tasks_of_version_history_hold_few_sorts(spark):
     for frame, sorts in ((ev.message_versions(df), 5), (previous, 5)):
         plan = frame._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Sort [") <= sorts and "Union" not in plan
+
+
+def test_version_history_reads_its_writes_once(spark, tmp_path):
+    """Messages made up for the test; writes without a key have no history."""
+    rows = [(0, 1, "k", "a"), (0, 2, None, "b"), (0, 3, "k", "a"), (0, 4, "k", "b"), (1, 1, "k", "b"), (1, 2, "k", "")]
+    df = spark.createDataFrame(rows, "src_partition INT, src_offset BIGINT, row_key STRING, message STRING")
+    df.withColumn("ingest_time", F.timestamp_seconds("src_offset")).write.parquet(f"{tmp_path}/writes")
+    versions = ev.message_versions(spark.read.parquet(f"{tmp_path}/writes").distinct(), bucket=2)
+    assert sorted((r.version, r.src_partition, r.src_offset, r.is_current) for r in versions.collect()) == [
+        (1, 0, 1, False), (2, 0, 4, False), (3, 1, 2, True)]
+    ran = versions._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert ran.count("FileScan") == 1
