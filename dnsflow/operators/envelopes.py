ingest_batch_report: keep only used columns of a batch, parse envelopes once, look up the last batch in end marks

Symptom: the streams behind ingest_batch_report read their own tables again after each restart, parsed collector envelopes twice and carried the raw text of every record along.
Evidence: in Spark's event log, each table's search for its last batch read every stored row; the full ingest parsed the JSON once for the status and again for the line; raw text went through the shuffles and caches of each batch though only quarantine uses it.
Fix: the last batch is read from the one row that ends each write, the unwrapped line is kept from the first parse, and the raw text is dropped unless rejected records are set aside.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3024 -> 2609 s, shuffle 8.30 -> 7.41 GB, spill 0.00 -> 0.00 GB, read 14.21 -> 9.67 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 9181 -> 8005 s, shuffle 48.13 -> 42.71 GB, spill 0.00 -> 0.00 GB, read 84.07 -> 57.51 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 2837 -> 2838 s, shuffle 8.30 -> 7.41 GB, spill 0.00 -> 0.00 GB, read 14.21 -> 9.67 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -145,7 +145,11 @@ def shipper_events(records: DataFrame) -> DataFrame:
 
 def with_unwrapped_line(records: DataFrame) -> DataFrame:
     """Add ``envelope_status`` and ``line``, the resolver line inside a
-    collector envelope (set only when the envelope is usable)."""
+    collector envelope (set only when the envelope is usable).
+
+    Records that have both already are not parsed again."""
+    if {"envelope_status", "line"} <= set(records.columns):
+        return records
     df = _with_json(records)
     v = F.col("_v")
     df = df.withColumn("_msg", J.field(v, "message"))

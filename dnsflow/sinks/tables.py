@@ -55,17 +55,23 @@ class FoldedTable(ABC):
     def _folded(self, rows: DataFrame) -> DataFrame:
         """One row per key from rows of several batches, in a form that can be folded again."""
 
-    def _last_batch(self, stored: DataFrame | None) -> int | None:
-        """The last batch in the table.  Each write ends with a row that holds its batch alone."""
-        if stored is None:
-            return None
-        return stored.where(F.startswith("part", F.lit("write"))).agg(F.max("_batch")).first()[0]
+    def _marks(self, spark: SparkSession) -> DataFrame | None:
+        """The rows that end each write and hold its batch alone.
+
+        Parquet's statistics spare reading the others.
+        """
+        stored = read_if_written(spark, self.path, "_batch BIGINT, _mark BOOLEAN, part STRING")
+        return None if stored is None else stored.where(F.startswith("part", F.lit("write")) & F.col("_mark"))
+
+    def _last_batch(self, spark: SparkSession) -> int | None:
+        """The last batch in the table; ``None`` before the first."""
+        marks = self._marks(spark)
+        return None if marks is None else marks.agg(F.max("_batch")).first()[0]
 
     def writes(self, spark: SparkSession) -> DataFrame | None:
         """The last fold and the writes since; ``None`` before the first batch."""
-        stored = read_if_written(spark, self.path)
-        last = self._last_batch(stored)
-        return None if last is None else self._since_fold(stored, last)
+        last = self._last_batch(spark)
+        return None if last is None else self._since_fold(spark.read.parquet(self.path), last)
 
     def _since_fold(self, stored: DataFrame, last: int) -> DataFrame:
         start = last // FOLD_EVERY * FOLD_EVERY
@@ -82,7 +88,7 @@ class FoldedTable(ABC):
         spark, batch_id = rows.sparkSession, int(batch_id)
         last = self._written
         if last is None:
-            last = self._last_batch(read_if_written(spark, self.path))
+            last = self._last_batch(spark)
         start = batch_id // FOLD_EVERY * FOLD_EVERY
         if last is not None and batch_id < last // FOLD_EVERY * FOLD_EVERY:
             log.warning("batch %s is part of %s already", batch_id, self.path)

@@ -232,6 +232,11 @@ def _observed(checked: DataFrame, name: str) -> DataFrame:
     return checked.observe(name, F.count(F.lit(1)).alias("records"), *counts)
 
 
+def _kept(checked: DataFrame, on_error: str, *columns: str) -> DataFrame:
+    """What a job uses of its parsed records; the raw text only if rejected records are set aside."""
+    return checked.select(*RECORD_KEY, "ingest_time", "status", *columns, *(["value"] if on_error == "quarantine" else []))
+
+
 def _quarantine_writer(on_error: str, folder: str | None):
     """A function that writes a batch's rejected records aside, if the policy is to do so."""
     if on_error == "quarantine" and not folder:
@@ -279,7 +284,7 @@ def archive_keyed_json_stream(
     Each batch's progress report also counts its rows by status under ``keyed_json``.
     """
     raw = _dealt_records(spark, source, "keyed_records", max_files_per_trigger)
-    checked = _observed(env.with_keyed_status(raw), "keyed_json")
+    checked = _observed(_kept(env.with_keyed_status(raw), on_error, "row_key", "message"), "keyed_json")
     table = shared_message_table(target).parts["keyed_json"] if shared else message_table(target)
     fn = _archive_batch(table, on_error, quarantine, history=history)
     return _start(checked, fn, checkpoint, trigger, available_now, report and (report, "keyed_records"))
@@ -298,7 +303,7 @@ def archive_shipper_logs_stream(
     the progress reports count rows under ``shipper``.
     """
     raw = _dealt_records(spark, source, "shipper_records", max_files_per_trigger)
-    checked = _observed(env.with_shipper_status(raw), "shipper")
+    checked = _observed(_kept(env.with_shipper_status(raw), on_error, "row_key", "message"), "shipper")
     table = shared_message_table(target).parts["shipper"] if shared else message_table(target)
     fn = _archive_batch(table, on_error, quarantine, (L.TOO_FEW_TOKENS,), history)
     return _start(checked, fn, checkpoint, trigger, available_now, report and (report, "shipper_records"))
@@ -325,10 +330,10 @@ def ingest_dns_events_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         set_aside(batch, batch_id)
-        records = batch.drop("status")
+        records = batch.drop("status", "value")
         outputs.write(ev.accepted_wrapped_lines(records, on_error=on_error, tz=tz), batch_id, on_write_error, keep_overwrites)
 
-    checked = env.with_wrapped_status(raw).select(*raw.columns, "status")
+    checked = _kept(env.with_wrapped_status(raw), on_error, "envelope_status", "line")
     return _start(checked, write, checkpoint, trigger, available_now, report and (report, "wrapped_records"))
 
 

@@ -16,6 +16,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from dnsflow.operators.envelopes import with_wrapped_status
 from dnsflow.operators.events import accepted_wrapped_lines
 from dnsflow.plans.ingest import IngestOutputs, line_outputs
 from dnsflow.sinks import tables
@@ -435,3 +436,36 @@ def test_records_are_dealt_out_before_they_are_parsed(spark, run_root, monkeypat
     dealt = [i for i, step in enumerate(steps) if "RepartitionByExpression" in step]
     parsed = [i for i, step in enumerate(steps) if "Generate explode" in step]
     assert dealt and parsed and max(parsed) < min(dealt)
+
+
+def test_a_table_finds_its_last_batch_without_reading_its_rows(spark, run_root):
+    table = KeyedTable(f"{run_root}/table", "k", ["v"])
+    assert table.writes(spark) is None
+    for batch_id in range(3):
+        table.upsert(spark.range(1000).selectExpr("string(id) AS k", f"'{batch_id}' AS v"), batch_id)
+    marks = table._marks(spark)
+    assert sorted(r._batch for r in marks.collect()) == [0, 1, 2]
+    scan = marks._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 3
+    assert {r.v for r in table.read(spark).collect()} == {"2"}
+
+
+@pytest.mark.parametrize("job", [
+    jobs.archive_keyed_json_stream, jobs.archive_shipper_logs_stream, jobs.ingest_dns_events_stream])
+def test_raw_text_is_kept_only_for_quarantine(spark, run_root, monkeypatch, job):
+    monkeypatch.setattr(jobs, "_start", lambda records, *rest: records.columns)
+    folders = [f"{run_root}/{name}" for name in ("source", "target", "checkpoint")]
+    assert not {"value", "msg_key"} & set(job(spark, *folders, on_error="drop"))
+    assert "value" in job(spark, *folders, on_error="quarantine", quarantine=f"{run_root}/bad")
+
+
+def test_envelopes_are_parsed_once(spark):
+    """Records made up for the test: a query, a line that is none, no text, no line, no JSON."""
+    values = ['{"message":"%s"}' % L1, '{"message":"restart"}', None, '{"message":null}', "{"]
+    records = spark.createDataFrame([(0, n, AT, None, value) for n, value in enumerate(values)], TOPIC)
+    checked = with_wrapped_status(records).drop("status", "epoch_value")
+    again = accepted_wrapped_lines(checked)
+    want = accepted_wrapped_lines(records)
+    assert again.select(want.columns).collect() == want.collect() and want.count() == 1
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in (want, again)]
+    assert plans[0].count("parseJson") == plans[1].count("parseJson") == 1
