event_table_overwrites: read the stored lines once

Symptom: event_table_overwrites read all stored lines twice to compare each with the one before it.
Evidence: the plan held two scans of the stored lines and two equal shuffles. The join to the key's previous day asks for a key that is not null on one side only, so Spark could not share them.
Fix: lines are asked for a key before the two sides part; accepted lines always have one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1818 -> 1608 s, shuffle 4.09 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 3.33 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 5064 -> 4074 s, shuffle 23.32 -> 20.60 GB, spill 0.00 -> 0.00 GB, read 28.95 -> 19.61 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1790 -> 1566 s, shuffle 4.09 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 3.33 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -120,7 +120,9 @@ def overwrites(stored: DataFrame) -> DataFrame:
     ``stored`` has one line per ``row_key`` and ``batch_id``, a second of arrivals.
     """
     line = [*RECORD_ORDER, "ip_version", "message"]
-    by_day = stored.withColumn("arrival_day", F.floor(F.col("batch_id") / 86_400))
+    # Accepted lines have a key.  The join to the previous day asks for one on one side only;
+    # asked for on both, Spark reads ``stored`` once.
+    by_day = stored.where("row_key IS NOT NULL").withColumn("arrival_day", F.floor(F.col("batch_id") / 86_400))
     changes = with_previous(by_day, ["row_key"], ["arrival_day"], ["batch_id"], line)
     return changes.where("message != prev_message").select(
         "row_key", "batch_id", *line, *(F.col(f"prev_{c}").alias(f"replaced_{c}") for c in line))

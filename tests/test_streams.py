@@ -16,8 +16,9 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from dnsflow.operators.aggregate import latest_by_key
 from dnsflow.operators.envelopes import with_wrapped_status
-from dnsflow.operators.events import accepted_wrapped_lines
+from dnsflow.operators.events import accepted_wrapped_lines, overwrites
 from dnsflow.plans.ingest import IngestOutputs, line_outputs
 from dnsflow.sinks import tables
 from dnsflow.sinks.tables import KeyedTable
@@ -469,3 +470,18 @@ def test_envelopes_are_parsed_once(spark):
     assert again.select(want.columns).collect() == want.collect() and want.count() == 1
     plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in (want, again)]
     assert plans[0].count("parseJson") == plans[1].count("parseJson") == 1
+
+
+def test_overwrites_read_stored_lines_once(spark, run_root):
+    """Lines made up for the test: changed within a day, kept, changed over days, and without a time of arrival."""
+    day = 86_400
+    lines = [("a", 1, "x"), ("a", 2, "y"), ("a", 3, "y"), ("a", day, "x"), ("b", 1, "x"), ("b", 3 * day, "x"), ("c", None, "x"), ("c", 1, "y")]
+    rows = [(key, second, 0, n, "ipv4", text) for n, (key, second, text) in enumerate(lines)]
+    spark.createDataFrame(rows, "row_key STRING, batch_id BIGINT, src_partition INT, src_offset BIGINT, ip_version STRING, message STRING"
+                          ).write.parquet(f"{run_root}/lines")
+    stored = latest_by_key(spark.read.parquet(f"{run_root}/lines"), ["row_key", "batch_id"],
+                           ["src_partition", "src_offset", "ip_version", "message"], ["src_offset"])
+    changes = overwrites(stored)
+    assert {(r.row_key, r.batch_id, r.replaced_message) for r in changes.collect()} == {("a", 2, "x"), ("a", day, "y"), ("c", 1, "x")}
+    ran = changes._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert ran.count("FileScan") == 1
